@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from viewfunnel.functions import formatting as fmt
 from viewfunnel.functions import segments
 from viewfunnel.functions.json_parts import json_parts
-from viewfunnel.operators import joins, metrics, report, totals, windows
+from viewfunnel.operators import analysis, joins, metrics, published, report, totals, windows
+from viewfunnel.operators import participants as people
+from viewfunnel.plans import refresh
+from viewfunnel.session import work_path
+from viewfunnel.sinks.tables import read_report, write_report_table, write_table
+from viewfunnel.sources import tenants
 from viewfunnel.sources.tables import distinct_participants, distinct_views, read_table
 
 REPORT_DAY = "2025-02-01"
@@ -169,3 +174,165 @@ def sms_parts_from_json(spark: SparkSession, root: str) -> DataFrame:
     """The JSON SMS count of every distinct participant."""
     p = distinct_participants(_participants(spark, root))
     return p.select("tenant", "id", "report_download_email", json_parts(F.col("report_download_email")).alias("json_parts"))
+
+
+def link_views_folded(spark: SparkSession, root: str) -> DataFrame:
+    """Views and leads per link group with folded link spellings."""
+    return analysis.link_views_folded(_all_days(spark, root), _participants(spark, root))
+
+
+def link_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Raw links that differ from another only by case, accents or form."""
+    return analysis.link_spelling_variants(_views(spark, root))
+
+
+def tenant_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign totals summed per tenant and day."""
+    return analysis.tenant_daily_totals(campaign_totals(spark, root))
+
+
+def campaign_period_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Each campaign over all days with people and payments counted once."""
+    return analysis.campaign_period_funnel(_all_days(spark, root), _participants(spark, root))
+
+
+def repeat_view_inflation(spark: SparkSession, root: str) -> DataFrame:
+    """Money per view against money per payer, per campaign-day."""
+    return analysis.repeat_view_inflation(_all_days(spark, root), _participants(spark, root))
+
+
+def link_leads_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct leads per link group and day."""
+    return analysis.link_leads_approx(_all_days(spark, root), _participants(spark, root))
+
+
+def campaign_unique_phones_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct payer phones per campaign over all days."""
+    return analysis.campaign_unique_phones_approx(_all_days(spark, root), _participants(spark, root))
+
+
+def dangling_participant_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views pointing to missing participants, per campaign."""
+    return analysis.dangling_participant_views(
+        _views(spark, root), _participants(spark, root), read_table(spark, root, "participant_update")
+    )
+
+
+def touched_report_days(spark: SparkSession, root: str) -> DataFrame:
+    """Tenant days with views of participants the change feed touched."""
+    return analysis.touched_report_days(_all_days(spark, root), read_table(spark, root, "participant_update"))
+
+
+def view_ingest_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Raw views labelled accepted or quarantined; both sets are written.
+
+    The accepted and quarantined tables go to new folders under the
+    session's checkpoint folder; the labelled rows are returned.
+    """
+    labelled = analysis.view_ingest_validation(_views(spark, root)).checkpoint(eager=True)
+    out = work_path(spark, "view_ingest")
+    write_table(labelled.where("accepted").drop("accepted", "reason"), f"{out}/accepted")
+    write_table(labelled.where("NOT accepted"), f"{out}/quarantined")
+    return labelled
+
+
+def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Each participant's estimated chance of paying, from behaviour."""
+    scored, _auc = analysis.conversion_propensity(_all_days(spark, root), _participants(spark, root))
+    return scored.select("tenant", "id", "propensity")
+
+
+def segment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Participants per tenant in each report segment."""
+    return people.segment_counts(_participants(spark, root))
+
+
+def _changes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "participant_update")
+
+
+def participant_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current participant table, written and read back."""
+    current = people.participant_upsert(_participants(spark, root), _changes(spark, root))
+    return write_table(current, work_path(spark, "participant_current"), ["tenant"])
+
+
+def participant_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every participant version with its validity, written and read back."""
+    history = people.participant_history(_participants(spark, root), _changes(spark, root))
+    return write_table(history, work_path(spark, "participant_history"), ["tenant"])
+
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Status moves between consecutive participant versions."""
+    history = people.participant_history(_participants(spark, root), _changes(spark, root))
+    return people.status_transitions(history)
+
+
+def supporter_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Participants of a tenant linked through shared phones or emails."""
+    return people.supporter_identity_clusters(_participants(spark, root))
+
+
+def report_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Published keys written more than once."""
+    return published.report_duplicate_keys(read_table(spark, root, "dashboard_report"))
+
+
+def published_report_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """The published report's text columns as numbers."""
+    return published.published_report_numbers(read_table(spark, root, "dashboard_report"))
+
+
+def report_drift(spark: SparkSession, root: str, day=REPORT_DAY) -> DataFrame:
+    """A fresh day report compared with the published rows of that day."""
+    new = campaign_report(spark, root, day)
+    old = read_table(spark, root, "dashboard_report").where(F.col("report_day") == windows.day_literal(day))
+    return published.report_drift(new, old)
+
+
+def report_backfill(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Rebuild the report of every day into a day-partitioned table.
+
+    The table goes to a new folder under the session's checkpoint folder;
+    a rerun into the same folder replaces it.  Returns it read back.
+    """
+    rows = report.backfill_report(_views(spark, root), _participants(spark, root), run_ts or run_time())
+    path = work_path(spark, "report_backfill")
+    write_report_table(rows, path)
+    return read_report(spark, path)
+
+
+def trailing_day_report_table(spark: SparkSession, root: str, as_of=TRAILING_AS_OF, run_ts=None) -> DataFrame:
+    """The trailing 24-hour report, written to its own table and read back."""
+    rows = trailing_day_report(spark, root, as_of, run_ts)
+    path = work_path(spark, "trailing_day_report")
+    write_report_table(rows, path)
+    return read_report(spark, path)
+
+
+def tenant_manifest_scope(spark: SparkSession, root: str) -> DataFrame:
+    """Tenants listed by the manifest in force."""
+    return tenants.tenant_manifest_scope(read_table(spark, root, "tenant_list"))
+
+
+def tenant_pattern_scope(spark: SparkSession, root: str, pattern=tenants.DEFAULT_PATTERN) -> DataFrame:
+    """Tenants of the views and participants whose name matches ``pattern``."""
+    return tenants.tenant_pattern_scope(_views(spark, root), _participants(spark, root), pattern=pattern)
+
+
+def run_scope(spark: SparkSession, root: str) -> DataFrame:
+    return tenants.run_scope(read_table(spark, root, "tenant_list"), _views(spark, root), _participants(spark, root))
+
+
+def tenant_table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct views of every tenant in the run's scope."""
+    scoped = tenants.scoped(_views(spark, root), run_scope(spark, root))
+    return distinct_views(scoped).select(*joins.VIEW_COLUMNS)
+
+
+def multi_tenant_report(spark: SparkSession, root: str, day=REPORT_DAY) -> DataFrame:
+    """Per scoped tenant: ``ok`` or ``missing`` and its report rows for the day."""
+    return refresh.tenant_status(
+        run_scope(spark, root), _views(spark, root), _participants(spark, root), day, run_time()
+    )

@@ -25,7 +25,7 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", app: str = "viewfunnel", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
+    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
