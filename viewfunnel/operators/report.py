@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewfunnel import schemas
 from viewfunnel.functions import formatting as fmt
 from viewfunnel.operators import metrics, totals, windows
+from viewfunnel.session import materialize
 
 
 def format_report(rows: DataFrame, run_ts) -> DataFrame:
@@ -44,7 +45,7 @@ def format_report(rows: DataFrame, run_ts) -> DataFrame:
 
 def report_from_windowed(views: DataFrame, participants: DataFrame, run_ts) -> DataFrame:
     """Report over views that a window already assigned to report days."""
-    merged = metrics.merge_link_metrics(views, participants)
+    merged = materialize(metrics.merge_link_metrics(views, participants))
     return format_report(totals.links_with_totals(merged), run_ts)
 
 

@@ -13,7 +13,7 @@ from viewfunnel.functions.json_parts import json_parts
 from viewfunnel.operators import analysis, joins, metrics, published, report, totals, windows
 from viewfunnel.operators import participants as people
 from viewfunnel.plans import refresh
-from viewfunnel.session import work_path
+from viewfunnel.session import materialize, work_path
 from viewfunnel.sinks.tables import read_report, write_report_table, write_table
 from viewfunnel.sources import tenants
 from viewfunnel.sources.tables import distinct_participants, distinct_views, read_table
@@ -70,6 +70,11 @@ def merge_link_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.merge_link_metrics(_all_days(spark, root), _participants(spark, root))
 
 
+def _merged_once(spark: SparkSession, root: str) -> DataFrame:
+    """The merged link groups, materialised because several branches read them."""
+    return materialize(merge_link_metrics(spark, root))
+
+
 def campaign_link_summary(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-empty links and earliest date per campaign-day."""
     return totals.campaign_link_summary(merge_link_metrics(spark, root))
@@ -82,12 +87,12 @@ def campaign_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def link_labels(spark: SparkSession, root: str) -> DataFrame:
     """Merge key and total label of every link group."""
-    return totals.link_labels(merge_link_metrics(spark, root))
+    return totals.link_labels(_merged_once(spark, root))
 
 
 def links_with_totals(spark: SparkSession, root: str) -> DataFrame:
     """Link rows and total rows of all days, unformatted."""
-    return totals.links_with_totals(merge_link_metrics(spark, root)).drop(
+    return totals.links_with_totals(_merged_once(spark, root)).drop(
         "engagement_seconds", "engagement_total_seconds"
     )
 
@@ -142,7 +147,7 @@ def trailing_day_report(spark: SparkSession, root: str, as_of=TRAILING_AS_OF, ru
 
 def report_order(spark: SparkSession, root: str) -> DataFrame:
     """Positions of all report rows of all days in report order."""
-    return report.report_order(totals.links_with_totals(merge_link_metrics(spark, root)))
+    return report.report_order(totals.links_with_totals(_merged_once(spark, root)))
 
 
 def day_window(spark: SparkSession, root: str, day=REPORT_DAY) -> DataFrame:

@@ -57,3 +57,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it from there.
+
+    Used where one result feeds several branches of a plan (link rows and
+    campaign totals), so the work behind it runs once, and the lineage is
+    cut in a place that survives the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

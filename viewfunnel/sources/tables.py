@@ -22,18 +22,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def distinct_views(views: DataFrame) -> DataFrame:
     """One row per ``view_id``.
 
-    A repeated delivery repeats the whole row, so which copy survives does
-    not matter.  The hash aggregate removes copies map-side before the
-    shuffle on ``view_id``, whose values spread evenly over partitions.
+    A repeated delivery repeats the whole row, so removing identical rows
+    is removing repeats.  ``distinct`` is a hash aggregate on the row (a
+    ``dropDuplicates`` with text columns would sort instead), and its
+    map-side partial aggregation collapses a view delivered very many
+    times before the shuffle.
     """
-    return views.dropDuplicates(["view_id"])
+    return views.distinct()
 
 
 def distinct_participants(participants: DataFrame) -> DataFrame:
     """One row per ``(tenant, id)``; repeated export rows are identical."""
-    return participants.dropDuplicates(["tenant", "id"])
+    return participants.distinct()
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """One row per ``change_id`` of the participant change feed."""
-    return changes.dropDuplicates(["change_id"])
+    """One row per ``change_id``; a repeated delivery repeats the whole row."""
+    return changes.distinct()

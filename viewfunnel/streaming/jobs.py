@@ -106,7 +106,7 @@ def apply_changes(changes: DataFrame, state_path: str) -> DataFrame:
     """
     spark = changes.sparkSession
     batch = (
-        changes.dropDuplicates(["change_id"])
+        changes.distinct()
         .select("tenant", "id", F.lit(1).alias("src"), "changed_at", "change_id", "op", *schemas.PARTICIPANT_ATTRS)
         .withColumn("bucket", _bucket())
         .checkpoint(eager=True)

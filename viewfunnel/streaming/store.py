@@ -35,7 +35,7 @@ def append_new_views(batch: DataFrame, store_path: str) -> DataFrame:
     materialised in the checkpoint folder.
     """
     spark = batch.sparkSession
-    fresh = batch.select(*VIEW_COLUMNS).dropDuplicates(["view_id"]).withColumn("ingest_day", F.to_date("created"))
+    fresh = batch.select(*VIEW_COLUMNS).distinct().withColumn("ingest_day", F.to_date("created"))
     fresh = fresh.checkpoint(eager=True)
     stored = read_or_none(spark, store_path, STORED_VIEW)
     if stored is not None:
