@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from viewfunnel.operators import published
 from viewfunnel.plans import batch
+from viewfunnel.sources.tables import read_table
 from viewfunnel.plans.sql import oracle_queries
 
 from oracle import compare, duckdb_rows
@@ -59,6 +61,8 @@ JOBS = {
     "status_transitions": batch.status_transitions,
     "view_ingest_validation": batch.view_ingest_validation,
     "trailing_day_report": batch.trailing_day_report_table,
+    "report_drift": batch.report_drift,
+    "report_dedup_latest": lambda spark, root: published.report_dedup_latest(read_table(spark, root, "dashboard_report")),
 }
 
 
