@@ -7,7 +7,7 @@ from viewfunnel.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "viewfunnel-tests", **{"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[4]", "viewfunnel-tests", **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

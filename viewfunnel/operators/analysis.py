@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from viewfunnel.functions.folding import fold_link
 from viewfunnel.operators import metrics
 from viewfunnel.sources.tables import distinct_changes, distinct_participants, distinct_views
+from viewfunnel.session import materialize
 
 GROUP = metrics.GROUP
 
@@ -213,7 +214,7 @@ def conversion_propensity(views: DataFrame, participants: DataFrame, seed: int =
     split of participants and evaluated on the rest; every participant is
     then scored.  Training is distributed MLlib work over the feature rows.
     """
-    feats = participant_features(views, participants).checkpoint(eager=True)
+    feats = participant_features(views, participants).transform(materialize)
     train, test = feats.randomSplit([0.8, 0.2], seed=seed)
     pipe = Pipeline(
         stages=[

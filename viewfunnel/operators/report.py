@@ -86,7 +86,7 @@ def report_order(rows: DataFrame) -> DataFrame:
         .orderBy(*ORDER)
         .withColumn("part", F.spark_partition_id())
         .withColumn("row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     counts = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.min("row_id").alias("base"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

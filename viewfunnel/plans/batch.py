@@ -234,7 +234,7 @@ def view_ingest_validation(spark: SparkSession, root: str) -> DataFrame:
     The accepted and quarantined tables go to new folders under the
     session's checkpoint folder; the labelled rows are returned.
     """
-    labelled = analysis.view_ingest_validation(_views(spark, root)).checkpoint(eager=True)
+    labelled = analysis.view_ingest_validation(_views(spark, root)).transform(materialize)
     out = work_path(spark, "view_ingest")
     write_table(labelled.where("accepted").drop("accepted", "reason"), f"{out}/accepted")
     write_table(labelled.where("NOT accepted"), f"{out}/quarantined")

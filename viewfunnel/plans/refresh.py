@@ -15,6 +15,7 @@ from viewfunnel.operators import report
 from viewfunnel.sinks.tables import replace_report_day
 from viewfunnel.sources import tenants
 from viewfunnel.sources.tables import read_table
+from viewfunnel.session import materialize
 
 
 def tenant_presence(scope: DataFrame, views: DataFrame, participants: DataFrame) -> DataFrame:
@@ -57,10 +58,10 @@ def refresh_day(spark, sources_root: str, table_path: str, day, run_ts, pattern:
     """
     views = read_table(spark, sources_root, "campaign_view")
     participants = read_table(spark, sources_root, "participant")
-    scope = tenants.run_scope(read_table(spark, sources_root, "tenant_list"), views, participants).checkpoint(eager=True)
-    status = tenant_presence(scope, views, participants).checkpoint(eager=True)
+    scope = tenants.run_scope(read_table(spark, sources_root, "tenant_list"), views, participants).transform(materialize)
+    status = tenant_presence(scope, views, participants).transform(materialize)
     healthy = status.where(F.col("status") == "ok").select("tenant")
     rows = report.campaign_report(tenants.scoped(views, healthy), tenants.scoped(participants, healthy), day, run_ts)
-    rows = rows.checkpoint(eager=True)
+    rows = rows.transform(materialize)
     replace_report_day(spark, rows, table_path, healthy, day)
     return tenant_status(scope, views, participants, day, run_ts, rows=rows)

@@ -60,11 +60,16 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and read it from there.
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it
+    back from there.
 
-    Used where one result feeds several branches of a plan (link rows and
-    campaign totals), so the work behind it runs once, and the lineage is
-    cut in a place that survives the loss of an executor.
+    Used where one result feeds several branches of a plan, or where a
+    table is about to be rewritten from its own rows: the work behind
+    ``df`` runs once, its lineage is cut, and the copy lives where the loss
+    of an executor cannot take it.  (An eager ``checkpoint()`` of an
+    uncached frame would compute it twice.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from viewfunnel import schemas
 from viewfunnel.operators.windows import day_literal
+from viewfunnel.session import materialize
 
 
 def publish_report_jdbc(
@@ -36,7 +37,7 @@ def publish_report_jdbc(
     created by this call and dropped by it.
     """
     rows = report.where((F.col("tenant") == tenant) & (F.col("report_day") == day_literal(day)))
-    rows = rows.select(*[c for c in schemas.REPORT_COLUMNS if c != "tenant"]).checkpoint(eager=True)
+    rows = rows.select(*[c for c in schemas.REPORT_COLUMNS if c != "tenant"]).transform(materialize)
     count = rows.count()
     staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
     if count:

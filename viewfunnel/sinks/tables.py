@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewfunnel import schemas
 from viewfunnel.operators.windows import day_literal
+from viewfunnel.session import materialize
 
 PARTITIONS = ["report_day", "tenant"]
 
@@ -56,7 +57,7 @@ def replace_report_day(spark: SparkSession, new_rows: DataFrame, path: str, scop
     rows = new_rows.where(F.col("report_day") == day_literal(day)).join(
         F.broadcast(scope.select("tenant")), "tenant", "left_semi"
     )
-    rows = rows.select(*schemas.REPORT_COLUMNS).checkpoint(eager=True)
+    rows = rows.select(*schemas.REPORT_COLUMNS).transform(materialize)
     (
         rows.repartition(*PARTITIONS)
         .write.mode("overwrite")
@@ -94,5 +95,5 @@ def rewrite_deduplicated(spark: SparkSession, path: str) -> None:
     """
     from viewfunnel.operators.published import report_dedup_latest
 
-    cleaned = report_dedup_latest(read_report(spark, path)).checkpoint(eager=True)
+    cleaned = report_dedup_latest(read_report(spark, path)).transform(materialize)
     write_report_table(cleaned, path)

@@ -14,6 +14,7 @@ from viewfunnel.operators import participants as people
 from viewfunnel.operators import report, windows
 from viewfunnel.sinks.tables import PARTITIONS
 from viewfunnel.streaming.store import append_new_views, read_or_none, touched_pairs, views_of_pairs
+from viewfunnel.session import materialize
 
 STATE_BUCKETS = 16
 COUNT_KEY = ["tenant", "report_day", "campaign_id", "link"]
@@ -71,7 +72,7 @@ def streaming_view_counts(
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = append_new_views(batch, store_path)
-        pairs = touched_pairs(fresh.drop("ingest_day")).checkpoint(eager=True)
+        pairs = touched_pairs(fresh.drop("ingest_day")).transform(materialize)
         if pairs.limit(1).count():
             _recount(batch.sparkSession, store_path, pairs, counts_path)
 
@@ -109,7 +110,7 @@ def apply_changes(changes: DataFrame, state_path: str) -> DataFrame:
         changes.distinct()
         .select("tenant", "id", F.lit(1).alias("src"), "changed_at", "change_id", "op", *schemas.PARTICIPANT_ATTRS)
         .withColumn("bucket", _bucket())
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     parts = [(r.tenant, r.bucket) for r in batch.select("tenant", "bucket").distinct().collect()]
     if not parts:
@@ -120,7 +121,7 @@ def apply_changes(changes: DataFrame, state_path: str) -> DataFrame:
         touched_parts = touched_parts | ((F.col("tenant") == tenant) & (F.col("bucket") == bucket))
     current = state.where(touched_parts).select(*STATE_COLUMNS, "bucket")
     merged = people.latest_state(current.unionByName(batch).drop("bucket")).withColumn("bucket", _bucket())
-    merged = merged.select(*STATE_COLUMNS, "bucket").checkpoint(eager=True)
+    merged = merged.select(*STATE_COLUMNS, "bucket").transform(materialize)
     _overwrite_partitions(merged, state_path, ["tenant", "bucket"])
     return batch.select("tenant", "id").distinct()
 
@@ -147,7 +148,7 @@ def _refresh_pairs(spark: SparkSession, pairs: DataFrame, view_store: str, state
     run_ts = dt.datetime.now().replace(microsecond=0)
     views = views_of_pairs(spark, view_store, pairs)
     rows = report.report_from_windowed(views, read_current_participants(spark, state_path), run_ts)
-    rows = rows.checkpoint(eager=True)
+    rows = rows.transform(materialize)
     _overwrite_partitions(rows.select(*schemas.REPORT_COLUMNS), report_path, PARTITIONS)
 
 
@@ -174,7 +175,7 @@ def incremental_report_refresh(
 
     def on_views(batch: DataFrame, batch_id: int) -> None:
         fresh = append_new_views(batch, view_store)
-        pairs = touched_pairs(fresh.drop("ingest_day")).checkpoint(eager=True)
+        pairs = touched_pairs(fresh.drop("ingest_day")).transform(materialize)
         if pairs.limit(1).count():
             _refresh_pairs(batch.sparkSession, pairs, view_store, state_path, report_path)
 
@@ -189,7 +190,7 @@ def incremental_report_refresh(
             stored.join(keys.withColumnRenamed("id", "participant_id"), ["tenant", "participant_id"], "left_semi")
             .select("tenant", "report_day")
             .distinct()
-            .checkpoint(eager=True)
+            .transform(materialize)
         )
         if pairs.limit(1).count():
             _refresh_pairs(spark, pairs, view_store, state_path, report_path)

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from viewfunnel import schemas
 from viewfunnel.operators import windows
+from viewfunnel.session import materialize
 
 VIEW_COLUMNS = [f.name for f in schemas.VIEW]
 
@@ -36,7 +37,7 @@ def append_new_views(batch: DataFrame, store_path: str) -> DataFrame:
     """
     spark = batch.sparkSession
     fresh = batch.select(*VIEW_COLUMNS).distinct().withColumn("ingest_day", F.to_date("created"))
-    fresh = fresh.checkpoint(eager=True)
+    fresh = fresh.transform(materialize)
     stored = read_or_none(spark, store_path, STORED_VIEW)
     if stored is not None:
         days = [r.ingest_day for r in fresh.select("ingest_day").distinct().collect()]
@@ -44,7 +45,7 @@ def append_new_views(batch: DataFrame, store_path: str) -> DataFrame:
         in_days = F.col("ingest_day").isin(known_days) if known_days else F.lit(False)
         if None in days:
             in_days = in_days | F.col("ingest_day").isNull()
-        fresh = fresh.join(stored.where(in_days).select("view_id"), "view_id", "left_anti").checkpoint(eager=True)
+        fresh = fresh.join(stored.where(in_days).select("view_id"), "view_id", "left_anti").transform(materialize)
     fresh.repartition("ingest_day").write.mode("append").partitionBy("ingest_day").parquet(store_path)
     return fresh
 
