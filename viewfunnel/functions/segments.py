@@ -52,6 +52,21 @@ FLAG_NAMES = [
 ]
 
 
+# Participant columns each flag reads.
+FLAG_INPUTS = {
+    "is_lead": ["telephone", "name", "email"],
+    "is_paid": ["status"],
+    "is_paid_phone": ["status", "telephone"],
+    "is_recurring": ["custom_text4", "telephone"],
+    "has_sms": ["report_download_email", "sms_parts"],
+    "has_coupon": ["coupon_send"],
+    "has_payment": ["status", "amount"],
+    "has_time": ["time_spent"],
+    "is_abandoned": ["status"],
+    "has_score": ["points_scored"],
+}
+
+
 def participant_segments(participants: DataFrame) -> DataFrame:
     """``tenant, id`` and the ten flags, one row per participant row given."""
     return participants.select("tenant", "id", *[v.alias(k) for k, v in segment_flags().items()])

@@ -35,7 +35,7 @@ def link_views_folded(views: DataFrame, participants: DataFrame) -> DataFrame:
     spelling in binary order.  Folding runs on the per-participant view
     groups, far fewer rows than views.
     """
-    rows = metrics.joined_groups(views, participants).withColumn("folded", fold_link(F.col("link")))
+    rows = metrics.joined_groups(views, participants, ["is_lead"], []).withColumn("folded", fold_link(F.col("link")))
     return rows.groupBy("tenant", "report_day", "campaign_id", "folded").agg(
         F.min("link").alias("link"),
         F.sum("n").alias("views"),
@@ -59,7 +59,9 @@ def link_spelling_variants(views: DataFrame) -> DataFrame:
 
 def _per_participant(views: DataFrame, participants: DataFrame, keys: list[str]) -> DataFrame:
     """Identified view groups rolled up to one row per participant and key."""
-    rows = metrics.joined_groups(views, participants).where(F.col("campaign_id").isNotNull())
+    rows = metrics.joined_groups(
+        views, participants, ["is_lead", "is_paid", "has_payment"], ["telephone", "amount"]
+    ).where(F.col("campaign_id").isNotNull())
     return rows.groupBy(*keys, "participant_id").agg(
         F.sum("n").alias("views"),
         F.min("report_day").alias("first_day"),
@@ -117,13 +119,15 @@ def link_leads_approx(views: DataFrame, participants: DataFrame, rsd: float = 0.
     The sketch is merged map-side and never holds the ids themselves; a
     relative standard deviation of 1% keeps estimates well inside 5%.
     """
-    rows = metrics.joined_groups(views, participants).where(F.col("is_lead"))
+    rows = metrics.joined_groups(views, participants, ["is_lead"], []).where(F.col("is_lead"))
     return rows.groupBy(*GROUP).agg(F.approx_count_distinct("participant_id", rsd).cast("double").alias("leads_estimate"))
 
 
 def campaign_unique_phones_approx(views: DataFrame, participants: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct payer phones per campaign, all days."""
-    rows = metrics.joined_groups(views, participants).where(F.col("is_paid_phone") & F.col("campaign_id").isNotNull())
+    rows = metrics.joined_groups(views, participants, ["is_paid_phone"], ["telephone"]).where(
+        F.col("is_paid_phone") & F.col("campaign_id").isNotNull()
+    )
     return rows.groupBy("tenant", "campaign_id").agg(
         F.approx_count_distinct("telephone", rsd).cast("double").alias("phones_estimate")
     )
@@ -186,7 +190,7 @@ FEATURES = ["views", "links", "days", "time_spent", "has_score", "is_lead", "sms
 
 def participant_features(views: DataFrame, participants: DataFrame) -> DataFrame:
     """Behaviour of each participant: views, links, active days, engagement."""
-    rows = metrics.joined_groups(views, participants).where(F.col("p_id").isNotNull())
+    rows = metrics.joined_groups(views, participants, [], []).where(F.col("p_id").isNotNull())
     behaviour = rows.groupBy("tenant", F.col("participant_id").alias("id")).agg(
         F.sum("n").alias("views"),
         F.count_distinct("campaign_id", "link").alias("links"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewfunnel import schemas
+from viewfunnel.operators.metrics import null_safe_salt
 from viewfunnel.sources.tables import distinct_participants, distinct_views
 
 VIEW_COLUMNS = [f.name for f in schemas.VIEW]
@@ -22,18 +23,20 @@ def _prefixed(participants: DataFrame) -> DataFrame:
 def views_with_participants(views: DataFrame, participants: DataFrame) -> DataFrame:
     """Every distinct view with its participant's columns as ``p_*``.
 
-    Anonymous views take no part in the join: their NULL key would pile up
-    in one shuffle partition, so they are routed around it and get NULL
-    participant columns.  Keys are ``(tenant, id)``: the same id in another
-    tenant never matches.
+    Keys are ``(tenant, id)``: the same id in another tenant never
+    matches.  Anonymous views carry a salted join key, so their NULL key
+    does not pile up in one shuffle partition.
     """
-    v = distinct_views(views).select(*VIEW_COLUMNS)
-    p = _prefixed(participants)
-    known = v.where(F.col("participant_id").isNotNull()).join(
-        p, (F.col("tenant") == F.col("p_tenant")) & (F.col("participant_id") == F.col("p_id")), "left"
+    v = distinct_views(views).select(*VIEW_COLUMNS).withColumn("_salt", null_safe_salt("participant_id", ["view_id"]))
+    p = _prefixed(participants).withColumn("_p_salt", F.lit(0))
+    joined = v.join(
+        p,
+        (F.col("tenant") == F.col("p_tenant"))
+        & (F.col("participant_id") == F.col("p_id"))
+        & (F.col("_salt") == F.col("_p_salt")),
+        "left",
     )
-    anonymous = v.where(F.col("participant_id").isNull())
-    return known.drop("p_tenant", "p_id").unionByName(anonymous, allowMissingColumns=True)
+    return joined.drop("p_tenant", "p_id", "_salt", "_p_salt")
 
 
 def identified_views(views: DataFrame, participants: DataFrame) -> DataFrame:

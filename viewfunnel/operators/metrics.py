@@ -11,8 +11,8 @@ Plan shape, chosen for skewed data:
 2. views are counted per ``(group, participant_id)``; partial aggregation
    collapses anonymous views and repeat viewers before the next shuffle, so
    neither a hot campaign nor a hot participant reaches the join whole;
-3. only identified groups join the participants on ``(tenant, id)``;
-   anonymous ones bypass the join;
+3. groups join the participants on ``(tenant, id)``; anonymous groups
+   carry a salted key so they spread over many partitions;
 4. the metrics aggregate per group, with phone counts first grouped per
    ``(group, telephone)`` so that two distinct counts need no ``Expand``.
 
@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewfunnel.functions.formatting import rounded_ratio
-from viewfunnel.functions.segments import FLAG_NAMES, segment_flags, sms_units
-from viewfunnel.sources.tables import distinct_participants, distinct_views
+from viewfunnel.functions.segments import FLAG_INPUTS, FLAG_NAMES, segment_flags, sms_units
+from viewfunnel.sources.tables import distinct_views
 
 GROUP = ["tenant", "report_day", "campaign_id", "link"]
 
@@ -67,22 +67,36 @@ METRICS = [
 METRIC_BY_NAME = {m.name: m for m in METRICS}
 
 
-def participant_facts(participants: DataFrame) -> DataFrame:
+# Per-participant values the metrics aggregate, and the columns they read.
+VALUE_INPUTS = {
+    "telephone": ["telephone"],
+    "amount": ["amount"],
+    "time_spent": ["time_spent"],
+    "sms_units": ["report_download_email", "sms_parts"],
+}
+VALUE_NAMES = list(VALUE_INPUTS)
+
+
+def participant_facts(participants: DataFrame, flags=FLAG_NAMES, values=VALUE_NAMES) -> DataFrame:
     """Distinct participants reduced to what the metrics read.
 
-    Flags and the SMS count are computed once per participant, before the
-    join, so the join carries a few narrow columns.
+    Only the columns behind the requested ``flags`` and ``values`` are
+    read, so a metric that needs one flag scans and shuffles a few
+    columns.  Repeated export rows are identical, so removing repeats
+    after the projection is exact.  Flags and the SMS count are computed
+    once per participant, before the join.
     """
-    p = distinct_participants(participants)
+    inputs = {c for f in flags for c in FLAG_INPUTS[f]} | {c for v in values for c in VALUE_INPUTS[v]}
+    columns = ["tenant", "id", "created", *sorted(inputs)]
+    p = participants.select(*columns).distinct()
+    every = segment_flags()
+    derived = {"sms_units": sms_units()}
     return p.select(
         F.col("tenant").alias("p_tenant"),
         F.col("id").alias("p_id"),
         F.col("created").alias("p_created"),
-        "telephone",
-        "amount",
-        "time_spent",
-        sms_units().alias("sms_units"),
-        *[v.alias(k) for k, v in segment_flags().items()],
+        *[derived.get(v, F.col(v)).alias(v) for v in values],
+        *[every[f].alias(f) for f in flags],
     )
 
 
@@ -98,31 +112,42 @@ def view_groups(views: DataFrame) -> DataFrame:
     )
 
 
-def joined_groups(views: DataFrame, participants: DataFrame) -> DataFrame:
+# Anonymous groups are spread over this many join partitions.
+NULL_KEY_SPREAD = 64
+
+
+def null_safe_salt(key: str, spread_over: list[str]):
+    """A join-key salt: 0 for rows with ``key``, a hash of ``spread_over``
+    otherwise.  A NULL key never matches, but without a salt all such rows
+    would hash into one shuffle partition."""
+    return F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*spread_over), F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
+
+
+def joined_groups(views: DataFrame, participants: DataFrame, flags=FLAG_NAMES, values=VALUE_NAMES) -> DataFrame:
     """View groups with their participant's facts; flags false when none.
 
-    One row per ``(group, participant_id)``.  Anonymous groups bypass the
-    join so their NULL key cannot pile up in one shuffle partition.
+    One row per ``(group, participant_id)``.  The view table is scanned
+    once; anonymous groups join with a salted key, so they spread over
+    many partitions instead of piling up under the NULL key.
     """
-    g = view_groups(views)
-    p = participant_facts(participants)
-    known = g.where(F.col("participant_id").isNotNull()).join(
-        p, (F.col("tenant") == F.col("p_tenant")) & (F.col("participant_id") == F.col("p_id")), "left"
+    g = view_groups(views).withColumn("_salt", null_safe_salt("participant_id", GROUP))
+    p = participant_facts(participants, flags, values).withColumn("_p_salt", F.lit(0))
+    joined = g.join(
+        p,
+        (F.col("tenant") == F.col("p_tenant"))
+        & (F.col("participant_id") == F.col("p_id"))
+        & (F.col("_salt") == F.col("_p_salt")),
+        "left",
     )
-    anonymous = g.where(F.col("participant_id").isNull())
-    both = known.drop("p_tenant").unionByName(anonymous, allowMissingColumns=True)
-    return both.select(
+    return joined.select(
         *GROUP,
         "participant_id",
         "p_id",
         "n",
         "first_view",
         "p_created",
-        "telephone",
-        "amount",
-        "time_spent",
-        "sms_units",
-        *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in FLAG_NAMES],
+        *values,
+        *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags],
     )
 
 
@@ -145,7 +170,8 @@ def link_metric(views: DataFrame, participants: DataFrame, name: str) -> DataFra
     participant creation among the qualifying views.
     """
     m = METRIC_BY_NAME[name]
-    rows = joined_groups(views, participants).where(F.col(m.flag))
+    values = {"phones": ["telephone"]}.get(m.kind, [m.value] if m.value else [])
+    rows = joined_groups(views, participants, [m.flag], values).where(F.col(m.flag))
     created = F.min("p_created").alias("created_date")
     if m.kind == "people":
         agg = F.count(F.lit(1)).alias(m.name)
@@ -167,7 +193,7 @@ def link_views(views: DataFrame, participants: DataFrame) -> DataFrame:
     group's views, or the view's own time where no participant matches; it
     may precede the report day.
     """
-    rows = joined_groups(views, participants)
+    rows = joined_groups(views, participants, [], [])
     first = F.coalesce(F.col("p_created"), F.col("first_view"))
     return rows.groupBy(*GROUP).agg(F.sum("n").alias("views"), F.min(first).alias("created_date"))
 
