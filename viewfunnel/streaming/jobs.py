@@ -143,6 +143,34 @@ def participant_change_stream(
     return _start(changes, handle, checkpoint, "participant_change_stream", available_now)
 
 
+def index_participant_days(fresh_views: DataFrame, index_path: str) -> None:
+    """Append the (tenant, participant, report day) triples of new views to
+    an index bucketed like the participant state, so a change batch finds
+    the days to recompute by reading only its own buckets."""
+    triples = (
+        windows.with_report_day(fresh_views)
+        .where(F.col("participant_id").isNotNull())
+        .select("tenant", F.col("participant_id").alias("id"), "report_day")
+        .distinct()
+        .withColumn("bucket", _bucket())
+    )
+    triples.repartition("tenant", "bucket").write.mode("append").partitionBy("tenant", "bucket").parquet(index_path)
+
+
+def days_of_participants(spark: SparkSession, keys: DataFrame, index_path: str) -> DataFrame:
+    """Distinct ``(tenant, report_day)`` on which the given participants
+    have views, read from the touched buckets of the index only."""
+    index = read_or_none(spark, index_path)
+    if index is None:
+        return spark.createDataFrame([], "tenant string, report_day date")
+    keyed = keys.withColumn("bucket", _bucket()).select("tenant", "id", "bucket").distinct()
+    parts = [(r.tenant, r.bucket) for r in keyed.select("tenant", "bucket").distinct().collect()]
+    touched = F.lit(False)
+    for tenant, bucket in parts:
+        touched = touched | ((F.col("tenant") == tenant) & (F.col("bucket") == bucket))
+    return index.where(touched).join(keyed, ["tenant", "bucket", "id"], "left_semi").select("tenant", "report_day").distinct()
+
+
 def _refresh_pairs(spark: SparkSession, pairs: DataFrame, view_store: str, state_path: str, report_path: str) -> None:
     """Recompute whole tenant days of the report and replace them."""
     run_ts = dt.datetime.now().replace(microsecond=0)
@@ -164,17 +192,21 @@ def incremental_report_refresh(
 ) -> list[StreamingQuery]:
     """Keep the report of every day current as views and changes stream in.
 
-    A view batch is stored and its tenant days recomputed; a change batch is
-    merged into the participant state and every tenant day on which a
-    changed participant has views is recomputed.  Days are recomputed whole,
+    A view batch is stored, indexed by participant and day, and its tenant
+    days recomputed; a change batch is merged into the participant state and
+    every tenant day on which a changed participant has views, found in the
+    index, is recomputed.  Days are recomputed whole,
     so late views and late changes simply land in their own days, and
     repeated deliveries change nothing.  With ``available_now`` the view
     stream is drained first, then the change stream.
     """
     init_participant_state(participants, state_path)
 
+    index_path = view_store.rstrip("/") + "_participant_days"
+
     def on_views(batch: DataFrame, batch_id: int) -> None:
         fresh = append_new_views(batch, view_store)
+        index_participant_days(fresh.drop("ingest_day"), index_path)
         pairs = touched_pairs(fresh.drop("ingest_day")).transform(materialize)
         if pairs.limit(1).count():
             _refresh_pairs(batch.sparkSession, pairs, view_store, state_path, report_path)
@@ -182,16 +214,7 @@ def incremental_report_refresh(
     def on_changes(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keys = apply_changes(batch, state_path)
-        stored = read_or_none(spark, view_store)
-        if stored is None:
-            return
-        stored = windows.with_report_day(stored.drop("ingest_day"))
-        pairs = (
-            stored.join(keys.withColumnRenamed("id", "participant_id"), ["tenant", "participant_id"], "left_semi")
-            .select("tenant", "report_day")
-            .distinct()
-            .transform(materialize)
-        )
+        pairs = days_of_participants(spark, keys, index_path).transform(materialize)
         if pairs.limit(1).count():
             _refresh_pairs(spark, pairs, view_store, state_path, report_path)
 
