@@ -62,6 +62,8 @@ JOBS = {
     "view_ingest_validation": batch.view_ingest_validation,
     "trailing_day_report": batch.trailing_day_report_table,
     "report_drift": batch.report_drift,
+    "campaign_day_trend": batch.campaign_day_trend,
+    "link_first_touch": batch.link_first_touch,
     "report_dedup_latest": lambda spark, root: published.report_dedup_latest(read_table(spark, root, "dashboard_report")),
 }
 

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewfunnel.functions.folding import fold_link
@@ -233,3 +233,49 @@ def conversion_propensity(views: DataFrame, participants: DataFrame, seed: int =
         "tenant", "id", vector_to_array("probability")[1].alias("propensity"), *FEATURES, "label"
     )
     return scored, auc
+
+
+def campaign_day_trend(campaign_totals: DataFrame) -> DataFrame:
+    """Each campaign's daily totals with running sums over 7 calendar days.
+
+    The window is partitioned by campaign and ordered by day, so a
+    partition holds one row per day the campaign ran, however many views
+    the campaign had.
+    """
+    last_week = Window.partitionBy("tenant", "campaign_id").orderBy(F.unix_date("report_day")).rangeBetween(-6, 0)
+    return campaign_totals.select(
+        "tenant",
+        "campaign_id",
+        "report_day",
+        "views",
+        "leads",
+        "paid_leads",
+        "money_received",
+        F.sum("views").over(last_week).alias("views_7d"),
+        F.sum("leads").over(last_week).alias("leads_7d"),
+        F.sum("money_received").over(last_week).cast("decimal(22,2)").alias("money_7d"),
+    )
+
+
+def link_first_touch(views: DataFrame, participants: DataFrame) -> DataFrame:
+    """Attribute each paying participant to the link of their first view.
+
+    The first view is the earliest timed view of the participant in its
+    tenant (ties: lowest ``view_id``), found with a grouped ``min_by`` that
+    combines map-side.  Per campaign link: ``payers`` first reached there
+    and their ``money``, each payer's amount counted once.
+    """
+    v = distinct_views(views).where(F.col("created").isNotNull() & F.col("participant_id").isNotNull())
+    first = v.groupBy("tenant", "participant_id").agg(
+        F.min_by(F.struct("campaign_id", "view_r"), F.struct("created", "view_id")).alias("first")
+    )
+    payers = (
+        participants.select("tenant", "id", "status", "amount")
+        .distinct()
+        .where((F.col("status") == "PAID") & F.col("amount").isNotNull())
+        .select("tenant", F.col("id").alias("participant_id"), "amount")
+    )
+    touched = first.join(payers, ["tenant", "participant_id"])
+    return touched.groupBy("tenant", F.col("first.campaign_id").alias("campaign_id"), F.col("first.view_r").alias("link")).agg(
+        F.count(F.lit(1)).alias("payers"), F.sum("amount").cast("decimal(22,2)").alias("money")
+    )

@@ -341,3 +341,13 @@ def multi_tenant_report(spark: SparkSession, root: str, day=REPORT_DAY) -> DataF
     return refresh.tenant_status(
         run_scope(spark, root), _views(spark, root), _participants(spark, root), day, run_time()
     )
+
+
+def campaign_day_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each campaign's daily totals with 7-day running sums."""
+    return analysis.campaign_day_trend(campaign_totals(spark, root))
+
+
+def link_first_touch(spark: SparkSession, root: str) -> DataFrame:
+    """Paying participants and their money, by the link of their first view."""
+    return analysis.link_first_touch(_views(spark, root), _participants(spark, root))

@@ -7,7 +7,7 @@ lists nobody, it falls back to every tenant whose name matches a SQL
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_PATTERN = "db_practice_%"
@@ -35,15 +35,16 @@ def tenant_manifest_scope(tenant_list: DataFrame) -> DataFrame:
 
     The manifest in force is the newest upload (greatest ``listed_at``,
     then ``list_id``) whose body is a JSON array of strings.  Names are kept
-    exactly as written; an empty manifest gives no rows.  The upload table
-    holds one row per upload, so ranking it is cheap.
+    exactly as written; an empty manifest gives no rows.  The newest valid
+    upload is picked by a ``max_by`` aggregate, which combines map-side.
     """
     parsed = tenant_list.select("list_id", "listed_at", parse_manifest(F.col("body")).alias("names"))
     valid = parsed.where(F.col("names").isNotNull())
-    newest = Window.orderBy(F.col("listed_at").desc(), F.col("list_id").desc())
-    in_force = valid.withColumn("rank", F.row_number().over(newest)).where(F.col("rank") == 1)
+    in_force = valid.agg(
+        F.max_by(F.struct("list_id", "names"), F.struct("listed_at", "list_id")).alias("m")
+    ).where(F.col("m").isNotNull())
     return (
-        in_force.select(F.explode("names").alias("tenant"), "list_id")
+        in_force.select(F.explode("m.names").alias("tenant"), F.col("m.list_id").alias("list_id"))
         .where(F.col("tenant").isNotNull())
         .dropDuplicates(["tenant"])
     )
