@@ -49,3 +49,17 @@ def test_metrics_stay_on_the_jvm(spark, data_dir, job):
 def test_no_cartesian_products(spark, data_dir, job):
     plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_keep_keys_matches_a_plain_filter_either_way(spark, limit):
+    from viewfunnel.operators.keys import keep_keys
+
+    rows = spark.createDataFrame(
+        [("a", 1), ("b", 2), ("a", 3), (None, 4), ("c", 5), ("A", 6)], "tenant string, n int"
+    )
+    keys = spark.createDataFrame([("a",), ("a",), (None,), ("c",), ("z",)], "tenant string")
+    kept = keep_keys(rows, keys, "tenant", limit=limit)
+    assert sorted(r.n for r in kept.collect()) == [1, 3, 5]
+    if limit > 0:
+        assert "BroadcastExchange" in _plan(kept)

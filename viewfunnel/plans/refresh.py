@@ -24,7 +24,7 @@ def tenant_presence(scope: DataFrame, views: DataFrame, participants: DataFrame)
     present = (
         views.select("tenant")
         .unionByName(participants.select("tenant"))
-        .join(F.broadcast(scope.select("tenant")), "tenant", "left_semi")
+        .transform(lambda names: tenants.scoped(names, scope))
         .distinct()
         .withColumn("present", F.lit(True))
     )
@@ -60,7 +60,7 @@ def refresh_day(spark, sources_root: str, table_path: str, day, run_ts, pattern:
     participants = read_table(spark, sources_root, "participant")
     scope = tenants.run_scope(read_table(spark, sources_root, "tenant_list"), views, participants).transform(materialize)
     status = tenant_presence(scope, views, participants).transform(materialize)
-    healthy = status.where(F.col("status") == "ok").select("tenant")
+    healthy = status.where(F.col("status") == "ok").select("tenant").transform(materialize)
     rows = report.campaign_report(tenants.scoped(views, healthy), tenants.scoped(participants, healthy), day, run_ts)
     rows = rows.transform(materialize)
     replace_report_day(spark, rows, table_path, healthy, day)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewfunnel import schemas
+from viewfunnel.operators.keys import keep_keys
 from viewfunnel.operators.windows import day_literal
 from viewfunnel.session import materialize
 
@@ -54,9 +55,7 @@ def replace_report_day(spark: SparkSession, new_rows: DataFrame, path: str, scop
     The scope is one row per tenant, so listing the emptied ones on the
     driver is cheap.  Writing the same rows twice equals writing once.
     """
-    rows = new_rows.where(F.col("report_day") == day_literal(day)).join(
-        F.broadcast(scope.select("tenant")), "tenant", "left_semi"
-    )
+    rows = keep_keys(new_rows.where(F.col("report_day") == day_literal(day)), scope, "tenant")
     rows = rows.select(*schemas.REPORT_COLUMNS).transform(materialize)
     (
         rows.repartition(*PARTITIONS)

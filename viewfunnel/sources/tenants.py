@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewfunnel.operators.keys import keep_keys
+
 DEFAULT_PATTERN = "db_practice_%"
 
 
@@ -78,7 +80,7 @@ def run_scope(tenant_list: DataFrame, *tenant_tables: DataFrame, pattern: str =
 def scoped(df: DataFrame, scope: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``tenant`` is in ``scope`` (exact match).
 
-    A scope holds one row per source database, a small fixed set, so it is
-    broadcast for the semi-join.
+    A scope holds one row per source database, a small set, so it is
+    broadcast for the semi-join once its size has been checked.
     """
-    return df.join(F.broadcast(scope.select("tenant")), "tenant", "left_semi")
+    return keep_keys(df, scope, "tenant")
