@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pytest
 
 from viewfunnel.operators import published
@@ -64,6 +65,7 @@ JOBS = {
     "report_drift": batch.report_drift,
     "campaign_day_trend": batch.campaign_day_trend,
     "link_first_touch": batch.link_first_touch,
+    "tenant_source_health": batch.tenant_source_health,
     "report_dedup_latest": lambda spark, root: published.report_dedup_latest(read_table(spark, root, "dashboard_report")),
 }
 
@@ -74,3 +76,44 @@ def test_matches_reference_sql(spark, data_dir, name):
     assert name in JOBS, f"no Spark job mapped for {name}"
     diffs = compare(JOBS[name](spark, root), duckdb_rows(root, SQL[name]))
     assert diffs == []
+
+
+def _odd_dir(data_dir):
+    """The small copy with NULL keys, repeated rows and repeated keys; it sits
+    beside the scale-factor folders."""
+    inside = os.path.join(data_dir, "odd")
+    return inside if os.path.isdir(inside) else os.path.join(os.path.dirname(os.path.normpath(data_dir)), "odd")
+
+
+# Queries that may keep any one of several rows tied on their ordering
+# column; they are compared below with the ties allowed for.
+TIE_TOLERANT = {"report_dedup_latest"}
+
+
+@pytest.mark.parametrize("name", sorted(set(SQL) - TIE_TOLERANT))
+def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+    """The same comparison on a small copy with NULL keys, repeated rows
+    and repeated keys."""
+    root = _odd_dir(data_dir)
+    diffs = compare(JOBS[name](spark, root), duckdb_rows(root, SQL[name]))
+    assert diffs == []
+
+
+def test_dedup_latest_keeps_one_of_the_newest_rows_per_key(spark, data_dir):
+    """Odd rows hold keys whose newest rows tie on ``created`` but differ:
+    exactly one row per key must remain, and it must be one of those."""
+    root = _odd_dir(data_dir)
+    raw = read_table(spark, root, "dashboard_report").toPandas()
+    got = JOBS["report_dedup_latest"](spark, root).toPandas()
+    key = ["tenant", "report_day", "campaign_id", "link"]
+    keys = lambda df: [tuple(None if pd.isna(v) else v for v in row) for row in df[key].itertuples(index=False)]
+    raw["row_key"] = keys(raw)
+    got["row_key"] = keys(got)
+    assert got["row_key"].is_unique
+    assert set(got["row_key"]) == set(raw["row_key"])
+    newest = raw[raw["created"] == raw.groupby("row_key", dropna=False)["created"].transform("max")]
+    candidates = {}
+    for row in newest.itertuples(index=False):
+        candidates.setdefault(row.row_key, set()).add(tuple(str(getattr(row, c)) for c in raw.columns if c != "row_key"))
+    for row in got.itertuples(index=False):
+        assert tuple(str(getattr(row, c)) for c in raw.columns if c != "row_key") in candidates[row.row_key]

@@ -44,7 +44,8 @@ def test_metrics_stay_on_the_jvm(spark, data_dir, job):
 @pytest.mark.parametrize(
     "job",
     [batch.merge_link_metrics, batch.campaign_report, batch.link_labels, batch.tenant_table_scan, batch.report_drift,
-     batch.dangling_participant_views, batch.campaign_period_funnel, batch.multi_tenant_report],
+     batch.dangling_participant_views, batch.campaign_period_funnel, batch.multi_tenant_report,
+     batch.tenant_source_health],
 )
 def test_no_cartesian_products(spark, data_dir, job):
     plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))

@@ -279,3 +279,90 @@ def link_first_touch(views: DataFrame, participants: DataFrame) -> DataFrame:
     return touched.groupBy("tenant", F.col("first.campaign_id").alias("campaign_id"), F.col("first.view_r").alias("link")).agg(
         F.count(F.lit(1)).alias("payers"), F.sum("amount").cast("decimal(22,2)").alias("money")
     )
+
+
+
+SOURCE_TABLES = ["campaign_view", "participant", "participant_update"]
+HEALTH_COLUMNS = ["raw_rows", "distinct_rows", "null_key_rows", "dangling_rows", "newest_at"]
+
+
+def _health_row(source, raw, distinct, null_key, dangling, newest):
+    return F.struct(
+        F.lit(source).alias("source") if isinstance(source, str) else source.alias("source"),
+        raw.cast("long").alias("raw_rows"),
+        distinct.cast("long").alias("distinct_rows"),
+        null_key.cast("long").alias("null_key_rows"),
+        dangling.cast("long").alias("dangling_rows"),
+        newest.cast("timestamp_ntz").alias("newest_at"),
+    )
+
+
+def _source_counts(rows: DataFrame, source: str, key: str, event: str) -> DataFrame:
+    """Per tenant of one source table: delivered and distinct rows, distinct
+    rows without their own id, and the newest event time.
+
+    Identical rows are grouped first (map-side combined, so a row delivered
+    many times collapses before the shuffle); the per-tenant sums then run
+    on those groups.
+    """
+    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.groupBy("tenant").agg(
+        _health_row(
+            source,
+            F.sum("_copies"),
+            F.count(F.lit(1)),
+            F.count_if(F.col(key).isNull()),
+            F.lit(0 if source == "campaign_view" else None),
+            F.max(event),
+        ).alias("h")
+    )
+
+
+def tenant_source_health(views: DataFrame, participants: DataFrame, changes: DataFrame) -> DataFrame:
+    """Health of each tenant's source tables, checked before a report run.
+
+    One row per tenant (found in any of the three sources) and source table:
+    ``raw_rows`` as delivered, ``distinct_rows`` after repeated deliveries
+    are removed, ``null_key_rows`` among them without their own id,
+    ``dangling_rows`` (views only; NULL for the other tables) distinct views
+    whose participant is missing from the tenant, and ``newest_at``, the
+    newest view, participant or change time.  A tenant absent from a table
+    gets zero counts and a NULL ``newest_at`` there, which is how a missing
+    export shows up.
+
+    Dangling views are counted per participant first, so a participant with
+    a great many views is one row in the anti-join.  Each per-tenant row
+    also emits zero rows for all three tables, and one final aggregation
+    merges them: every tenant gets a row for every table with no join
+    between tenants and tables.
+    """
+    linked = (
+        distinct_views(views)
+        .where(F.col("participant_id").isNotNull())
+        .groupBy("tenant", "participant_id")
+        .agg(F.count(F.lit(1)).alias("views"))
+    )
+    known = distinct_participants(participants).select("tenant", F.col("id").alias("participant_id")).distinct()
+    zero = F.lit(0)
+    dangling = (
+        linked.join(known, ["tenant", "participant_id"], "left_anti")
+        .groupBy("tenant")
+        .agg(_health_row("campaign_view", zero, zero, zero, F.sum("views"), F.lit(None)).alias("h"))
+    )
+    rows = (
+        _source_counts(views, "campaign_view", "view_id", "created")
+        .unionByName(_source_counts(participants, "participant", "id", "created"))
+        .unionByName(_source_counts(changes, "participant_update", "change_id", "changed_at"))
+        .unionByName(dangling)
+    )
+    zeros = [
+        _health_row(s, zero, zero, zero, F.lit(0 if s == "campaign_view" else None), F.lit(None)) for s in SOURCE_TABLES
+    ]
+    spread = rows.select("tenant", F.explode(F.array(F.col("h"), *zeros)).alias("h")).select("tenant", "h.*")
+    return spread.groupBy("tenant", "source").agg(
+        F.sum("raw_rows").alias("raw_rows"),
+        F.sum("distinct_rows").alias("distinct_rows"),
+        F.sum("null_key_rows").alias("null_key_rows"),
+        F.sum("dangling_rows").alias("dangling_rows"),
+        F.max("newest_at").alias("newest_at"),
+    )

@@ -351,3 +351,10 @@ def campaign_day_trend(spark: SparkSession, root: str) -> DataFrame:
 def link_first_touch(spark: SparkSession, root: str) -> DataFrame:
     """Paying participants and their money, by the link of their first view."""
     return analysis.link_first_touch(_views(spark, root), _participants(spark, root))
+
+
+def tenant_source_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant and source table: row counts, missing keys, newest time."""
+    return analysis.tenant_source_health(
+        read_table(spark, root, "campaign_view"), _participants(spark, root), read_table(spark, root, "participant_update")
+    )
