@@ -194,3 +194,31 @@ def test_day_window_bounds(spark):
     assert sorted(r.view_id for r in windows.day_window(df, "2025-02-01").collect()) == [1, 2]
     all_days = {r.view_id: str(r.report_day) for r in windows.with_report_day(df).collect()}
     assert all_days == {1: "2025-02-01", 2: "2025-02-01", 5: "2025-02-02"}
+
+
+def test_participants_as_of_match_the_history_versions_valid_then(spark, data_dir):
+    """At each chosen time, the as-of participants are exactly the history
+    versions with ``valid_from <= t < valid_to``.  The times include the
+    first change time, exact change times (ties with a version's end), a
+    delete time and one after every change."""
+    root = os.path.join(data_dir, "sf0.01")
+    snap = batch._participants(spark, root)
+    changes = batch._changes(spark, root)
+    history = participants.participant_history(snap, changes).toPandas()
+    feed = changes.select("op", "changed_at").toPandas()
+    picks = [
+        feed["changed_at"].min(),
+        feed["changed_at"].sort_values().iloc[len(feed) // 2],
+        feed.loc[feed["op"] == "delete", "changed_at"].iloc[0],
+        feed["changed_at"].max(),
+    ]
+    cols = ["tenant", "id", "status", "amount", "telephone", "email"]
+    for t in picks:
+        valid = history[
+            (history["valid_from"].isna() | (history["valid_from"] <= t))
+            & (history["valid_to"].isna() | (history["valid_to"] > t))
+        ]
+        want = sorted(tuple(str(v) for v in row) for row in valid[cols].itertuples(index=False))
+        got_df = participants.participants_as_of(snap, changes, t.to_pydatetime()).select(*cols).toPandas()
+        got = sorted(tuple(str(v) for v in row) for row in got_df.itertuples(index=False))
+        assert got == want, t

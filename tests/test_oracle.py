@@ -66,6 +66,7 @@ JOBS = {
     "campaign_day_trend": batch.campaign_day_trend,
     "link_first_touch": batch.link_first_touch,
     "tenant_source_health": batch.tenant_source_health,
+    "report_as_of": batch.report_as_of,
     "report_dedup_latest": lambda spark, root: published.report_dedup_latest(read_table(spark, root, "dashboard_report")),
 }
 

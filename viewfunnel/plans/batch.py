@@ -20,6 +20,8 @@ from viewfunnel.sources.tables import distinct_participants, distinct_views, rea
 
 REPORT_DAY = "2025-02-01"
 TRAILING_AS_OF = "2025-02-10 12:00:00"
+# The close of the report day: participants as the daily run found them.
+REPORT_AS_OF = "2025-02-02 00:00:00"
 
 
 def run_time() -> dt.datetime:
@@ -145,6 +147,16 @@ def trailing_day_report(spark: SparkSession, root: str, as_of=TRAILING_AS_OF, ru
     return report.trailing_day_report(_views(spark, root), _participants(spark, root), as_of, run_ts or run_time())
 
 
+def report_as_of(spark: SparkSession, root: str, day=REPORT_DAY, as_of=REPORT_AS_OF, run_ts=None) -> DataFrame:
+    """One day's report from participants as they were at ``as_of``.
+
+    Compared with the published rows of the day, it tells whether a change
+    in a published day comes from participants that changed since.
+    """
+    then = people.participants_as_of(_participants(spark, root), _changes(spark, root), as_of)
+    return report.campaign_report(_views(spark, root), then, day, run_ts or run_time())
+
+
 def report_order(spark: SparkSession, root: str) -> DataFrame:
     """Positions of all report rows of all days in report order."""
     return report.report_order(totals.links_with_totals(_merged_once(spark, root)))
