@@ -99,3 +99,23 @@ def test_rewrite_deduplicated_is_idempotent(spark, tmp_path):
     tables.rewrite_deduplicated(spark, path)
     assert _table(spark, path) == once
     assert len(once) == 3 and {r[3] for r in once} == {9}
+
+
+def test_a_hot_partition_value_is_written_by_several_tasks(spark, tmp_path):
+    # One tenant holds most of the rows; with a small target partition size
+    # its rows must be split over several files, and no row may be lost.
+    rows = [("hot", i, "x" * 40) for i in range(20000)] + [(f"t{k}", k, "y") for k in range(30)]
+    df = spark.createDataFrame(rows, "tenant string, n int, pad string").repartition(8)
+    keys = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.parallelismFirst"]
+    old = {k: spark.conf.get(k, None) for k in keys}
+    spark.conf.set(keys[0], "16k")
+    spark.conf.set(keys[1], "false")
+    try:
+        back = tables.write_table(df, str(tmp_path / "t"), ["tenant"])
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    hot_files = [f for f in os.listdir(tmp_path / "t" / "tenant=hot") if f.endswith(".parquet")]
+    assert len(hot_files) > 1
+    assert back.count() == len(rows)
+    assert back.where("tenant = 'hot'").select("n").distinct().count() == 20000

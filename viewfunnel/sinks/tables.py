@@ -23,6 +23,17 @@ def partition_value(value: str) -> str:
     return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in value)
 
 
+def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows gathered by ``columns`` ahead of a write partitioned by them.
+
+    A rebalance lets adaptive execution merge small partitions into few
+    files and split the rows of a hot value (a tenant or day holding a
+    large share of the rows) over several tasks, each writing its own file
+    in that value's folder, so no single task writes a whole hot partition.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The published report with its declared schema."""
     return spark.read.schema(schemas.REPORT).parquet(path).select(*schemas.REPORT_COLUMNS)
@@ -31,12 +42,11 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 def write_report_table(report: DataFrame, path: str) -> None:
     """Write a complete report, replacing whatever the table held.
 
-    Rows are clustered by the partition columns first, so each task writes
-    few files and each (day, tenant) partition gets few files.
+    Rows are clustered by the partition columns first, so each (day,
+    tenant) partition gets few files.
     """
     (
-        report.select(*schemas.REPORT_COLUMNS)
-        .repartition(*PARTITIONS)
+        clustered(report.select(*schemas.REPORT_COLUMNS), PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*PARTITIONS)
@@ -58,7 +68,7 @@ def replace_report_day(spark: SparkSession, new_rows: DataFrame, path: str, scop
     rows = keep_keys(new_rows.where(F.col("report_day") == day_literal(day)), scope, "tenant")
     rows = rows.select(*schemas.REPORT_COLUMNS).transform(materialize)
     (
-        rows.repartition(*PARTITIONS)
+        clustered(rows, PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
@@ -78,8 +88,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write ``df`` as a Parquet table and return it read back."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        df = df.repartition(*partition_by)
-        writer = df.write.mode("overwrite").partitionBy(*partition_by)
+        writer = clustered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
     back = df.sparkSession.read.parquet(path)
     return back.select(*df.columns)

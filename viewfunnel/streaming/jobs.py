@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewfunnel import schemas
 from viewfunnel.operators import participants as people
 from viewfunnel.operators import report, windows
-from viewfunnel.sinks.tables import PARTITIONS
+from viewfunnel.sinks.tables import PARTITIONS, clustered
 from viewfunnel.streaming.store import append_new_views, read_or_none, touched_pairs, views_of_pairs
 from viewfunnel.session import materialize
 
@@ -33,7 +33,7 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str, available_now
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
-        df.repartition(*partition_by)
+        clustered(df, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -93,7 +93,7 @@ def init_participant_state(participants: DataFrame, state_path: str) -> None:
         return
     empty_changes = spark.createDataFrame([], schemas.PARTICIPANT_UPDATE)
     state = people.latest_state(people.participant_events(participants, empty_changes)).withColumn("bucket", _bucket())
-    state.repartition("tenant", "bucket").write.mode("overwrite").partitionBy("tenant", "bucket").parquet(state_path)
+    clustered(state, ["tenant", "bucket"]).write.mode("overwrite").partitionBy("tenant", "bucket").parquet(state_path)
 
 
 def apply_changes(changes: DataFrame, state_path: str) -> DataFrame:
@@ -154,7 +154,7 @@ def index_participant_days(fresh_views: DataFrame, index_path: str) -> None:
         .distinct()
         .withColumn("bucket", _bucket())
     )
-    triples.repartition("tenant", "bucket").write.mode("append").partitionBy("tenant", "bucket").parquet(index_path)
+    clustered(triples, ["tenant", "bucket"]).write.mode("append").partitionBy("tenant", "bucket").parquet(index_path)
 
 
 def days_of_participants(spark: SparkSession, keys: DataFrame, index_path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from viewfunnel import schemas
 from viewfunnel.operators import windows
 from viewfunnel.session import materialize
+from viewfunnel.sinks.tables import clustered
 
 VIEW_COLUMNS = [f.name for f in schemas.VIEW]
 
@@ -46,7 +47,7 @@ def append_new_views(batch: DataFrame, store_path: str) -> DataFrame:
         if None in days:
             in_days = in_days | F.col("ingest_day").isNull()
         fresh = fresh.join(stored.where(in_days).select("view_id"), "view_id", "left_anti").transform(materialize)
-    fresh.repartition("ingest_day").write.mode("append").partitionBy("ingest_day").parquet(store_path)
+    clustered(fresh, ["ingest_day"]).write.mode("append").partitionBy("ingest_day").parquet(store_path)
     return fresh
 
 
