@@ -222,3 +222,48 @@ def test_participants_as_of_match_the_history_versions_valid_then(spark, data_di
         got_df = participants.participants_as_of(snap, changes, t.to_pydatetime()).select(*cols).toPandas()
         got = sorted(tuple(str(v) for v in row) for row in got_df.itertuples(index=False))
         assert got == want, t
+
+
+def test_tenant_source_health_on_built_rows(spark):
+    import datetime as dt
+
+    from viewfunnel import schemas
+
+    t1, t2 = dt.datetime(2025, 2, 1, 10), dt.datetime(2025, 2, 3, 9)
+    view = lambda vid, tenant, pid, at: (vid, tenant, 1, "fb", pid, at)
+    views = spark.createDataFrame(
+        [
+            view(1, "a", 10, t1), view(1, "a", 10, t1), view(1, "a", 10, t1),  # delivered three times
+            view(2, "a", 99, t2),  # participant 99 is missing from tenant a
+            view(3, "a", None, t1),  # anonymous: not dangling
+            view(None, "a", 10, t1),  # no view id
+            view(4, "b", 10, t1),  # participant 10 exists only in tenant a
+            view(5, None, 10, t2),  # no tenant: never matches a participant
+        ],
+        schemas.VIEW,
+    )
+    person = lambda tenant, pid, at: (tenant, pid, at) + (None,) * (len(schemas.PARTICIPANT_ATTRS) - 1)
+    participants = spark.createDataFrame(
+        [person("a", 10, t1), person("a", 10, t1), person("a", None, t2), person("c", 1, t2)], schemas.PARTICIPANT
+    )
+    change = lambda cid, tenant, at: (cid, tenant, 1, "update", at) + (None,) * len(schemas.PARTICIPANT_ATTRS)
+    changes = spark.createDataFrame([change(7, "c", t2), change(None, "c", t1)], schemas.PARTICIPANT_UPDATE)
+
+    got = {
+        (r.tenant, r.source): (r.raw_rows, r.distinct_rows, r.null_key_rows, r.dangling_rows, r.newest_at)
+        for r in analysis.tenant_source_health(views, participants, changes).collect()
+    }
+    assert got == {
+        ("a", "campaign_view"): (6, 4, 1, 1, t2),
+        ("a", "participant"): (3, 2, 1, None, t2),
+        ("a", "participant_update"): (0, 0, 0, None, None),
+        ("b", "campaign_view"): (1, 1, 0, 1, t1),
+        ("b", "participant"): (0, 0, 0, None, None),
+        ("b", "participant_update"): (0, 0, 0, None, None),
+        ("c", "campaign_view"): (0, 0, 0, 0, None),
+        ("c", "participant"): (1, 1, 0, None, t2),
+        ("c", "participant_update"): (2, 2, 1, None, t2),
+        (None, "campaign_view"): (1, 1, 0, 1, t2),
+        (None, "participant"): (0, 0, 0, None, None),
+        (None, "participant_update"): (0, 0, 0, None, None),
+    }
