@@ -267,3 +267,32 @@ def test_tenant_source_health_on_built_rows(spark):
         (None, "participant"): (0, 0, 0, None, None),
         (None, "participant_update"): (0, 0, 0, None, None),
     }
+
+
+def test_participants_as_of_on_built_changes(spark):
+    import datetime as dt
+
+    from viewfunnel import schemas
+
+    at = dt.datetime(2025, 2, 2)
+    before, after = at - dt.timedelta(hours=1), at + dt.timedelta(hours=1)
+    blank = (None,) * (len(schemas.PARTICIPANT_ATTRS) - 5)
+    person = lambda tenant, pid, status: (tenant, pid, None, None, None, None, status) + blank
+    snapshot = spark.createDataFrame(
+        [person("a", 1, "PAID"), person("a", 2, "PAID"), person("a", 3, "PENDING"), person("b", 1, "PENDING")],
+        schemas.PARTICIPANT,
+    )
+    change = lambda cid, tenant, pid, op, when, status: (cid, tenant, pid, op, when, None, None, None, None, status) + blank
+    changes = spark.createDataFrame(
+        [
+            change(1, "a", 1, "update", before, "DECLINED"),  # before the time: applies
+            change(2, "a", 2, "delete", before, None),  # deleted before the time: absent
+            change(3, "a", 3, "update", at, "PAID"),  # exactly at the time: applies
+            change(4, "a", 4, "insert", after, "PAID"),  # after the time: not yet there
+            change(5, "b", 1, "update", after, "PAID"),  # after the time: old row kept
+            change(6, "b", 1, "update", None, "ERROR"),  # no time: left out
+        ],
+        schemas.PARTICIPANT_UPDATE,
+    )
+    got = {(r.tenant, r.id): r.status for r in participants.participants_as_of(snapshot, changes, at).collect()}
+    assert got == {("a", 1): "DECLINED", ("a", 3): "PAID", ("b", 1): "PENDING"}
