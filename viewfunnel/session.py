@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -73,3 +75,24 @@ def materialize(df):
     path = work_path(spark, "stage")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_shared_with: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application.
+
+    Python functions that run in tasks import it from there, so a cluster
+    need not have it installed.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _shared_with:
+        return
+    package = Path(__file__).parent
+    archive = os.path.join(tempfile.mkdtemp(prefix="viewfunnel-package-"), f"{package.name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for file in sorted(package.rglob("*.py")):
+            out.write(file, file.relative_to(package.parent))
+    sc.addPyFile(archive)
+    _shared_with.add(sc.applicationId)
