@@ -6,10 +6,14 @@ returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewfunnel.llm import quality, urls
+from viewfunnel.llm import fingerprints, neardup, packing, quality, sharding, tokenfiles, urls
+from viewfunnel.session import work_path
 from viewfunnel.sources.tables import table_path
 
 URL_RULES = (
@@ -34,3 +38,38 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's url."""
     return urls.judge_urls(table(spark, root, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def tokenizer_json(name: str) -> str:
+    """The tokenizer file ``name`` of the folder in ``TOKENIZER_DIR``."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text()
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pieces and their places in 4096-token sequences."""
+    pieces = packing.token_pieces(table(spark, root, "documents"), tokenizer_json("word_bpe_49k.json"), end_id=1)
+    return packing.pack(pieces)
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place, length and checksum, read from token files."""
+    folder = work_path(spark, "tokens")
+    files, dictionary = tokenfiles.write_token_files(
+        table(spark, root, "documents"), folder, tokenizer_json("byte_bpe_50k.json"), end_id=0
+    )
+    return tokenfiles.read_token_files(spark, folder, files, dictionary)
+
+
+def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint beside that of a half-replaced text."""
+    return fingerprints.compare_with_edits(table(spark, root, "documents"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in 40 equal shards, copies kept together."""
+    return sharding.shard_documents(table(spark, root, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near copies, by two-word shingles."""
+    return neardup.near_duplicates(table(spark, root, "documents"), size=2)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -97,3 +98,9 @@ class TextEncoder:
                 recent = self.recent
             out.append(ids)
         return b"".join(out)
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(tokenizer: str) -> TextEncoder:
+    """This process's encoder for a tokenizer, with the words it has met."""
+    return TextEncoder(tokenizer)

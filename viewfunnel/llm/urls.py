@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewfunnel.llm.text import ascii_lower
+from viewfunnel.session import share_package
 
 HEADER = struct.Struct("<QQ")
 VERDICTS = ("allow", "block")
@@ -134,6 +135,7 @@ def judge_urls(
     four names are replaced.  Rows are judged where they are read.
     """
     spark = pages.sparkSession
+    share_package(spark)
     file = write_rules(rules, tempfile.mkdtemp(prefix="url-rules-"))
     spark.sparkContext.addFile(file)
     name = os.path.basename(file)
