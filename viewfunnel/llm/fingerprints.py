@@ -13,9 +13,11 @@ counters of 20 bits and is kept modulo 2**60.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewfunnel.llm.ordering import with_next
+
 # Numbers per hash: one for each shift that brings other hash bits under the
 # three counters.
 SHIFTS = 20
@@ -104,35 +106,6 @@ def likeness(a: Column, b: Column, of_a: Column, of_b: Column) -> Column:
     return F.when(a == b, F.lit(1.0)).otherwise(F.least(F.greatest(cosine, F.lit(0.0)), F.lit(0.999)))
 
 
-def with_next(rows: DataFrame, key: str, columns: list[str], per_range: int = 4000, ranges: int = 2000) -> DataFrame:
-    """``rows`` with ``_next``, a struct of the following row's ``columns``.
-
-    Rows are ordered by ``key``, NULL first, then by ``columns``; the first
-    row follows the last.  Keys are cut into ranges of about ``per_range``
-    rows, at most ``ranges`` of them.  Each range also gets a copy of the next
-    range's first rows, so one pass finds every neighbour and no task sees all
-    rows.  Only the ranges' first keys come to the driver.
-    """
-    ordered = rows.withColumn("_key", F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63)).cast("long")))
-    keys = ordered.select("_key")
-    wanted = min(ranges, 1 + keys.count() // per_range)
-    shares = [i / wanted for i in range(1, wanted)]
-    found = keys.agg(F.percentile_approx("_key", shares, 10 * wanted)).first()[0] if shares else None
-    cuts = F.array(*[F.lit(cut) for cut in sorted(set(found or []))]).cast("array<long>")
-    own = F.size(F.filter(cuts, lambda cut: cut <= F.col("_key")))
-    starts = keys.groupBy(own.alias("range")).agg(F.min("_key").alias("first")).orderBy("range").collect()
-    first = F.array(*[F.lit(row["first"]) for row in starts]).cast("array<long>")
-    before = F.array(*[F.lit(starts[i - 1]["range"]) for i in range(len(starts))]).cast("array<int>")
-    copied_to = F.get(before, (F.array_position(first, F.col("_key")) - 1).cast("int"))
-    places = F.array(
-        F.struct(own.alias("range"), F.lit(False).alias("copy")), F.struct(copied_to.alias("range"), F.lit(True).alias("copy"))
-    )
-    spread = ordered.withColumn("_at", F.explode(F.filter(places, lambda at: at["range"].isNotNull())))
-    order = Window.partitionBy("_at.range").orderBy("_at.copy", "_key", *columns)
-    following = spread.withColumn("_next", F.lead(F.struct(*columns)).over(order))
-    return following.where(~F.col("_at.copy")).drop("_at", "_key")
-
-
 def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """How each document's fingerprint takes to a half-replaced text.
 

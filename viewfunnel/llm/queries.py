@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewfunnel.llm import fingerprints, neardup, packing, quality, sharding, tokenfiles, urls
+from viewfunnel.llm import fingerprints, lines, mixing, neardup, packing, quality, sharding, tokenfiles, urls
 from viewfunnel.session import work_path
 from viewfunnel.sources.tables import table_path
 
@@ -73,3 +73,13 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near copies, by two-word shingles."""
     return neardup.near_duplicates(table(spark, root, "documents"), size=2)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """What a mix of all sources at weights 5, 2, 1 takes of each document."""
+    return mixing.mixed_words(table(spark, root, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without lines that repeat earlier ones."""
+    return lines.drop_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))

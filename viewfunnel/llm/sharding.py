@@ -9,9 +9,10 @@ over the documents in label order evens the counts out exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewfunnel.llm.ordering import numbered
 from viewfunnel.session import materialize
 
 
@@ -52,21 +53,6 @@ def propagate(cells: DataFrame, shards: int, quota: float, rounds: int = 6) -> D
     return held.select("link", "home", "n", "label")
 
 
-def numbered(rows: DataFrame, order: list) -> DataFrame:
-    """``rows`` with ``_number``, their place from 0 in a total order.
-
-    Rows are range-partitioned and stored sorted; a count per partition then
-    says where each begins, so no task numbers them all.
-    """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_place")).transform(materialize)
-    counts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_place").alias("first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_part", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    # One row per partition: small by construction.
-    return stored.join(F.broadcast(starts), "_part").select(*rows.columns, (F.col("start") + F.col("_place") - F.col("first")).alias("_number"))
-
-
 def shard_documents(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's shard and place in it.
 
