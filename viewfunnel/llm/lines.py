@@ -43,19 +43,24 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*entries)
 
 
-def letter_parity(line: Column) -> Column:
+def code_points(line: Column) -> Column:
+    """The characters of a line as numbers."""
+    return F.when(line == "", F.array().cast("array<int>")).otherwise(F.transform(F.split(line, ""), F.ascii))
+
+
+def letter_parity(codes: Column) -> Column:
     """64 bits, each telling whether certain characters occur an odd number of
     times.  One edit changes two of them at most."""
 
-    def flipped(bits: Column, letter: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.ascii(letter), F.lit(64))))
+    def flipped(bits: Column, code: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, F.lit(64))))
 
-    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), flipped)
+    return F.aggregate(codes, F.lit(0).cast("long"), flipped)
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two texts are at most ``edits`` insertions, deletions and
-    replacements apart.
+    """Whether two lines, given as ``code_points``, are at most ``edits``
+    insertions, deletions and replacements apart.
 
     For each number of errors one integer holds the band: bit ``d`` is set when
     the first ``j`` characters of ``b`` and the first ``j + d - edits`` of ``a`` can
@@ -65,25 +70,23 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     width = 2 * edits + 1
     mask = F.lit((1 << width) - 1)
 
-    def step(state: Column, at: Column) -> Column:
-        same, letter = F.lit(0), F.get(state["b"], at)
+    def step(bands: Column, at: Column) -> Column:
+        same, letter = F.lit(0), F.get(b, at)
         for d in range(width):
-            same = same + F.when(F.get(state["a"], at + (d - edits)) == letter, 1 << d).otherwise(0)
-        bands = [F.get(state["bands"], F.lit(0)).bitwiseAND(same)]
+            same = same + F.when(F.get(a, at + (d - edits)) == letter, 1 << d).otherwise(0)
+        new = [F.get(bands, F.lit(0)).bitwiseAND(same)]
         for e in range(1, edits + 1):
-            fewer, own = F.get(state["bands"], F.lit(e - 1)), F.get(state["bands"], F.lit(e))
+            fewer, own = F.get(bands, F.lit(e - 1)), F.get(bands, F.lit(e))
             replaced_or_added = fewer.bitwiseOR(F.shiftright(fewer, 1))
-            left_out = F.shiftleft(bands[-1], 1)
-            bands.append(own.bitwiseAND(same).bitwiseOR(replaced_or_added).bitwiseOR(left_out).bitwiseAND(mask))
-        return F.struct(state["a"].alias("a"), state["b"].alias("b"), F.array(*bands).alias("bands"))
+            left_out = F.shiftleft(new[-1], 1)
+            new.append(own.bitwiseAND(same).bitwiseOR(replaced_or_added).bitwiseOR(left_out).bitwiseAND(mask))
+        return F.array(*new)
 
-    begun = [sum(1 << (edits + skipped) for skipped in range(e + 1)) for e in range(edits + 1)]
-    start = F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b"), F.array(*[F.lit(n) for n in begun]).alias("bands"))
-    ended = F.call_function("shiftleft", F.lit(1), F.length(a) - F.length(b) + edits)
-    places = F.when(F.length(b) > 0, F.sequence(F.lit(0), F.length(b) - 1)).otherwise(F.array().cast("array<int>"))
-    last = F.aggregate(places, start, step)["bands"]
-    close = F.abs(F.length(a) - F.length(b)) <= edits
-    return F.when(close, F.get(last, F.lit(edits)).bitwiseAND(ended) != 0).otherwise(F.lit(False))
+    begun = F.array(*[F.lit(sum(1 << (edits + left_out) for left_out in range(e + 1))) for e in range(edits + 1)])
+    places = F.when(F.size(b) > 0, F.sequence(F.lit(0), F.size(b) - 1)).otherwise(F.array().cast("array<int>"))
+    ended = F.call_function("shiftleft", F.lit(1), F.size(a) - F.size(b) + edits)
+    matched = F.get(F.aggregate(places, begun, step), F.lit(edits)).bitwiseAND(ended) != 0
+    return F.when(F.abs(F.size(a) - F.size(b)) <= edits, matched).otherwise(F.lit(False))
 
 
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
@@ -98,9 +101,10 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     keys = keyed.select("a", "b", "k.key", "k.own")
     shared = keys.groupBy("key").agg(F.min("a").alias("x"), F.max("a").alias("y"), F.max("own").alias("own")).where("x <> y AND own").select("key")
     met = keys.join(shared, "key", "left_semi").select("a", "b").distinct()
-    text = distinct.join(met, ["a", "b"], "left_semi").withColumn("letters", letter_parity(F.col("line")))
+    text = distinct.join(met, ["a", "b"], "left_semi").withColumn("codes", code_points(F.col("line")))
+    text = text.withColumn("letters", letter_parity(F.col("codes")))
     rows = text.select("*", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k")).select(
-        "a", "b", "place", "line", "letters", "k.key", "k.own"
+        "a", "b", "place", "codes", "letters", "k.key", "k.own"
     )
     later, earlier = rows.alias("later"), rows.alias("earlier")
     condition = (
@@ -108,7 +112,7 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
         & (F.col("earlier.place") < F.col("later.place"))
         & (F.col("earlier.own") | F.col("later.own"))
         & (F.bit_count(F.col("earlier.letters").bitwiseXOR(F.col("later.letters"))) <= 2 * edits)
-        & within_edits(F.col("earlier.line"), F.col("later.line"), edits)
+        & within_edits(F.col("earlier.codes"), F.col("later.codes"), edits)
     )
     return later.join(earlier, condition, "left_semi").select("a", "b").distinct()
 
