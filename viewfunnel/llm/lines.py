@@ -98,9 +98,11 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """
     distinct = lines.groupBy("a", "b").agg(F.min("place").alias("place"), F.min("line").alias("line"))
     keyed = distinct.select("a", "b", "place", "line", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k"))
-    keys = keyed.select("a", "b", "k.key", "k.own")
-    shared = keys.groupBy("key").agg(F.min("a").alias("x"), F.max("a").alias("y"), F.max("own").alias("own")).where("x <> y AND own").select("key")
-    met = keys.join(shared, "key", "left_semi").select("a", "b").distinct()
+    keys = keyed.select("a", "b", F.xxhash64("place").alias("at"), "k.key", "k.own")
+    shared = keys.groupBy("key").agg(F.min("at").alias("x"), F.max("at").alias("y"), F.max("own").alias("own")).where("x <> y AND own").select("key")
+    # The place is kept so that both readers of the distinct lines need the same
+    # columns, and Spark shuffles their text once.
+    met = keys.join(shared, "key", "left_semi").select("a", "b", "at").distinct()
     text = distinct.join(met, ["a", "b"], "left_semi").withColumn("codes", code_points(F.col("line")))
     text = text.withColumn("letters", letter_parity(F.col("codes")))
     rows = text.select("*", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k")).select(
@@ -129,19 +131,18 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, doc_id: str = "doc_id",
     removed.  Rows equal in id and text count as one document and lose the
     same lines.  An input column ``lines_removed`` is replaced.
     """
-    rows = docs.drop("lines_removed").withColumns(
-        {"_a": F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`")), "_b": F.xxhash64(F.lit(1), F.col(f"`{doc_id}`"), F.col(f"`{text}`"))}
-    )
-    split = rows.select(F.col(f"`{doc_id}`").alias("id"), "_a", "_b", F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("at", "line"))
+    rows = docs.drop("lines_removed").withColumn("_a", F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`")))
+    split = rows.select(F.col(f"`{doc_id}`").alias("id"), "_a", F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("at", "line"))
     lines = split.where((F.length("line") >= SHORTEST) & F.col("line").rlike(WORD)).select(
-        F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), F.struct("id", "_a", "_b", "at").alias("place"), "line"
+        F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), F.struct("id", "_a", "at").alias("place"), "line"
     )
     near = near_lines(lines, edits).withColumn("near", F.lit(True)).transform(materialize)
     places = lines.select("a", "b", "place")
     firsts = places.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first")).join(near, ["a", "b"], "left")
     repeated = places.join(firsts.where("n > 1 OR near"), ["a", "b"]).where("near OR place <> first")
-    removed = repeated.groupBy("place._a", "place._b").agg(F.collect_set("place.at").alias("_removed"))
-    found = rows.join(removed, ["_a", "_b"], "left").withColumn("_lines", F.split(F.col(f"`{text}`"), "\n"))
+    removed = repeated.groupBy("place.id", "place._a").agg(F.collect_set("place.at").alias("_removed"))
+    removed = removed.select(F.col("id").alias("_id"), F.col("_a").alias("_key"), "_removed")
+    found = rows.join(removed, (F.col("_a") == F.col("_key")) & F.col(f"`{doc_id}`").eqNullSafe(F.col("_id")), "left").withColumn("_lines", F.split(F.col(f"`{text}`"), "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_removed"))
     shorter = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")
     return found.select(

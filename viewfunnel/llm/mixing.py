@@ -112,40 +112,46 @@ def solve_tilts(cells: DataFrame, targets: DataFrame, most: int = MOST) -> DataF
     return state.select(*targets.columns, "scale", "tilt")
 
 
+def filled_up(cells: DataFrame, more: Column, order: list[Column]) -> DataFrame:
+    """``cells`` with ``more`` copies for each in ``order``, as long as their words
+    fit into the source's ``missing`` ones."""
+    source = Window.partitionBy("_source")
+    fits = (more > 0) & (F.col("_size") > 0) & (F.col("_size") <= F.col("missing"))
+    summed = cells.withColumn("_more", F.when(fits, more).otherwise(F.lit(0))).withColumn(
+        "_sum", F.sum(F.col("_more") * F.col("_size")).over(source.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    )
+    added = F.when(F.col("_sum") <= F.col("missing"), F.col("_more")).otherwise(F.lit(0))
+    left = F.col("missing") - F.sum(added * F.col("_size")).over(source)
+    return summed.withColumns({"copies": F.col("copies") + added, "missing": left}).select(*cells.columns)
+
+
 def whole_copies(cells: DataFrame, tilts: DataFrame, most: int = MOST) -> DataFrame:
     """``_source, _size, n, copies``: how often each cell's documents are taken
     in all.
 
     Each cell's expected copies are rounded down.  The words still missing go to
-    the cells with the largest remainders, as far as they fit, and the rest,
-    less than one document, to one cell of each order of magnitude, largest
-    first.  Both steps see one row per distinct document size of a source, so
+    the cells with the largest remainders first.  Where a few very long
+    documents make up a source, that leaves a gap, and others are taken more
+    often; the last words come from one cell of each order of magnitude, largest
+    first.  All steps see one row per distinct document size of a source, so
     their work is bounded by its longest document, not by its documents.
     """
     rate = F.when(F.col("target") >= most * F.col("source_size"), F.lit(float(most))).otherwise(
         F.least(F.exp(F.least(F.col("tilt") * F.col("_size") / F.col("scale"), F.lit(2.0))), F.lit(float(most)))
     )
     # Rounding hides the last digits, in which two runs could differ.
-    expected = F.round(F.col("n") * rate, 6)
-    floored = cells.join(tilts, "_source").withColumn("_expected", expected).withColumn("copies", F.floor("_expected").cast("long"))
-    source = Window.partitionBy("_source")
-    missing = F.floor("target") - F.sum(F.col("copies") * F.col("_size")).over(source)
-    by_rest = source.orderBy(F.desc(F.col("_expected") - F.col("copies")), "_size")
-    can_grow = (F.col("copies") < most * F.col("n")) & (F.col("_size") > 0)
-    grown = (
-        floored.withColumns({"_missing": missing, "_add": F.when(can_grow, F.col("_size")).otherwise(0)})
-        .withColumn("_sum", F.sum("_add").over(by_rest.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_added", can_grow & (F.col("_sum") <= F.col("_missing")))
-        .withColumn("copies", F.col("copies") + F.col("_added").cast("long"))
-        .select("_source", "_size", "n", "copies", (F.col("_missing") - F.max(F.when(F.col("_added"), F.col("_sum")).otherwise(0)).over(source)).alias("_missing"))
-        .transform(materialize)
-    )
+    floored = cells.join(tilts, "_source").withColumn("_expected", F.round(F.col("n") * rate, 6))
+    floored = floored.withColumn("copies", F.floor("_expected").cast("long")).withColumn("_rest", F.col("_expected") - F.col("copies"))
+    taken = F.sum(F.col("copies") * F.col("_size")).over(Window.partitionBy("_source"))
+    floored = floored.select("_source", "_size", "n", "copies", "_rest", (F.floor("target") - taken).cast("long").alias("missing"))
     spare = most * F.col("n") - F.col("copies")
+    one_more = filled_up(floored, F.least(spare, F.lit(1)), [F.desc("_rest"), F.col("_size")])
+    grown = filled_up(one_more, spare, [F.xxhash64("_size"), F.col("_size")]).transform(materialize)
     one_each = (
-        grown.where((spare > 0) & (F.col("_size") > 0) & (F.col("_size") <= F.col("_missing")))
-        .groupBy("_source", "_missing", F.length(F.bin("_size")).alias("digits"))
-        .agg(F.max_by(F.struct("_size", spare.alias("spare")), F.struct(F.least(spare, F.lit(2)), "_size")).alias("cell"))
-        .groupBy("_source", "_missing")
+        grown.where((spare > 0) & (F.col("_size") > 0) & (F.col("_size") <= F.col("missing")))
+        .groupBy("_source", "missing", F.length(F.bin("_size")).alias("digits"))
+        .agg(F.max_by(F.struct("_size", spare.alias("spare")), F.struct(spare * F.col("_size"), "_size")).alias("cell"))
+        .groupBy("_source", "missing")
         .agg(F.sort_array(F.collect_list("cell"), asc=False).alias("cells"))
     )
 
@@ -154,7 +160,7 @@ def whole_copies(cells: DataFrame, tilts: DataFrame, most: int = MOST) -> DataFr
         taken = F.array_append(state["taken"], F.struct(cell["_size"].alias("_size"), more.alias("more")))
         return F.struct((state["left"] - more * cell["_size"]).alias("left"), taken.alias("taken"))
 
-    start = F.struct(F.col("_missing").cast("long").alias("left"), F.array().cast("array<struct<_size:bigint,more:bigint>>").alias("taken"))
+    start = F.struct(F.col("missing").alias("left"), F.array().cast("array<struct<_size:bigint,more:bigint>>").alias("taken"))
     more = one_each.select("_source", F.explode(F.aggregate("cells", start, take)["taken"]).alias("t")).select("_source", "t._size", "t.more")
     return grown.join(more, ["_source", "_size"], "left").select(
         "_source", "_size", "n", (F.col("copies") + F.coalesce("more", F.lit(0))).alias("copies")
