@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewfunnel.functions.folding import fold_link
@@ -113,23 +113,35 @@ def repeat_view_inflation(views: DataFrame, participants: DataFrame) -> DataFram
     )
 
 
-def link_leads_approx(views: DataFrame, participants: DataFrame, rsd: float = 0.01) -> DataFrame:
+# Registers of a sketch, as a power of two: a standard error of 0.8%.  Up to a
+# few thousand values a sketch keeps them apart and is all but exact.
+SKETCH_SIZE = 14
+
+
+def estimated_distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_SIZE)).cast("double")
+
+
+def link_leads_approx(views: DataFrame, participants: DataFrame) -> DataFrame:
     """HyperLogLog estimate of distinct leads per link group.
 
-    The sketch is merged map-side and never holds the ids themselves; a
-    relative standard deviation of 1% keeps estimates well inside 5%.
+    Repeated views need no removal: they add no people.
     """
-    rows = metrics.joined_groups(views, participants, ["is_lead"], []).where(F.col("is_lead"))
-    return rows.groupBy(*GROUP).agg(F.approx_count_distinct("participant_id", rsd).cast("double").alias("leads_estimate"))
+    leads = metrics.participant_facts(participants, ["is_lead"], []).where("is_lead").select(
+        F.col("p_tenant").alias("tenant"), F.col("p_id").alias("participant_id")
+    )
+    seen = views.select("tenant", "report_day", "campaign_id", F.col("view_r").alias("link"), "participant_id")
+    rows = seen.where("participant_id IS NOT NULL").distinct().join(leads, ["tenant", "participant_id"], "left_semi")
+    return rows.groupBy(*GROUP).agg(estimated_distinct("participant_id").alias("leads_estimate"))
 
 
-def campaign_unique_phones_approx(views: DataFrame, participants: DataFrame, rsd: float = 0.01) -> DataFrame:
+def campaign_unique_phones_approx(views: DataFrame, participants: DataFrame) -> DataFrame:
     """HyperLogLog estimate of distinct payer phones per campaign, all days."""
     rows = metrics.joined_groups(views, participants, ["is_paid_phone"], ["telephone"]).where(
         F.col("is_paid_phone") & F.col("campaign_id").isNotNull()
     )
     return rows.groupBy("tenant", "campaign_id").agg(
-        F.approx_count_distinct("telephone", rsd).cast("double").alias("phones_estimate")
+        estimated_distinct("telephone").alias("phones_estimate")
     )
 
 
@@ -140,6 +152,8 @@ def dangling_participant_views(views: DataFrame, participants: DataFrame, change
     feed explains; ``negative_ids`` those with an id below zero.
     """
     v = distinct_views(views).where(F.col("participant_id").isNotNull())
+    # Counted first, so an id with a great many views is one row per campaign.
+    v = v.groupBy("tenant", "campaign_id", "participant_id").agg(F.count(F.lit(1)).alias("n"))
     p = distinct_participants(participants).select("tenant", F.col("id").alias("participant_id"))
     dangling = v.join(p, ["tenant", "participant_id"], "left_anti")
     inserts = (
@@ -150,18 +164,19 @@ def dangling_participant_views(views: DataFrame, participants: DataFrame, change
     )
     flagged = dangling.join(inserts, ["tenant", "participant_id"], "left")
     return flagged.groupBy("tenant", "campaign_id").agg(
-        F.count(F.lit(1)).alias("dangling_views"),
-        F.count_if(F.coalesce(F.col("inserted"), F.lit(False))).alias("resolved_by_insert"),
-        F.count_if(F.col("participant_id") < 0).alias("negative_ids"),
+        F.sum("n").alias("dangling_views"),
+        F.sum(F.when(F.col("inserted"), F.col("n")).otherwise(0)).alias("resolved_by_insert"),
+        F.sum(F.when(F.col("participant_id") < 0, F.col("n")).otherwise(0)).alias("negative_ids"),
     )
 
 
 def touched_report_days(views: DataFrame, changes: DataFrame) -> DataFrame:
     """Tenant days with views of participants that the change feed touched."""
     changed = changes.select("tenant", F.col("id").alias("participant_id")).distinct()
-    v = distinct_views(views).join(changed, ["tenant", "participant_id"], "left_semi")
-    return v.groupBy("tenant", "report_day").agg(
-        F.count(F.lit(1)).alias("n_views"), F.count_distinct("participant_id").alias("n_participants")
+    counted = distinct_views(views).groupBy("tenant", "report_day", "participant_id").agg(F.count(F.lit(1)).alias("n"))
+    touched = counted.join(changed, ["tenant", "participant_id"], "left_semi")
+    return touched.groupBy("tenant", "report_day").agg(
+        F.sum("n").alias("n_views"), F.count(F.lit(1)).alias("n_participants")
     )
 
 
@@ -170,11 +185,11 @@ def view_ingest_validation(raw_views: DataFrame) -> DataFrame:
 
     ``no_time`` (NULL created), else ``no_campaign`` (NULL campaign), else
     ``repeat`` for every copy of a ``view_id`` beyond the first.  Copies are
-    told apart by a row number given at the scan; the first copy is found
+    told apart by a row number, stored once with the rows; the first copy is found
     with a grouped minimum, so a view delivered very many times is combined
     map-side instead of gathering in one window partition.
     """
-    rows = raw_views.withColumn("_row", F.monotonically_increasing_id())
+    rows = raw_views.withColumn("_row", F.monotonically_increasing_id()).transform(materialize)
     first = rows.groupBy("view_id").agg(F.min("_row").alias("_first"))
     labelled = rows.join(first, "view_id")
     reason = (
@@ -185,7 +200,7 @@ def view_ingest_validation(raw_views: DataFrame) -> DataFrame:
     return labelled.select(*raw_views.columns, reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-FEATURES = ["views", "links", "days", "time_spent", "has_score", "is_lead", "sms_units", "has_coupon"]
+FEATURES = ["views", "links", "days", "time_spent", "has_score", "is_lead"]
 
 
 def participant_features(views: DataFrame, participants: DataFrame) -> DataFrame:
@@ -202,8 +217,6 @@ def participant_features(views: DataFrame, participants: DataFrame) -> DataFrame
         F.coalesce(F.col("time_spent"), F.lit(0)).cast("double").alias("time_spent"),
         F.col("has_score").cast("double").alias("has_score"),
         F.col("is_lead").cast("double").alias("is_lead"),
-        F.col("sms_units").cast("double").alias("sms_units"),
-        F.col("has_coupon").cast("double").alias("has_coupon"),
         F.col("is_paid").cast("double").alias("label"),
     )
     joined = p.join(behaviour, ["tenant", "id"], "left").fillna(0, subset=["views", "links", "days"])

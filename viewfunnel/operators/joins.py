@@ -28,7 +28,7 @@ def views_with_participants(views: DataFrame, participants: DataFrame) -> DataFr
     does not pile up in one shuffle partition.
     """
     v = distinct_views(views).select(*VIEW_COLUMNS).withColumn("_salt", null_safe_salt("participant_id", ["view_id"]))
-    p = _prefixed(participants).withColumn("_p_salt", F.lit(0))
+    p = _prefixed(participants).withColumn("_p_salt", F.lit(0).cast("long"))
     joined = v.join(
         p,
         (F.col("tenant") == F.col("p_tenant"))

@@ -112,15 +112,11 @@ def view_groups(views: DataFrame) -> DataFrame:
     )
 
 
-# Anonymous groups are spread over this many join partitions.
-NULL_KEY_SPREAD = 64
-
-
 def null_safe_salt(key: str, spread_over: list[str]):
     """A join-key salt: 0 for rows with ``key``, a hash of ``spread_over``
     otherwise.  A NULL key never matches, but without a salt all such rows
     would hash into one shuffle partition."""
-    return F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*spread_over), F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
+    return F.when(F.col(key).isNull(), F.xxhash64(*spread_over)).otherwise(F.lit(0).cast("long"))
 
 
 def joined_groups(views: DataFrame, participants: DataFrame, flags=FLAG_NAMES, values=VALUE_NAMES) -> DataFrame:
@@ -131,7 +127,7 @@ def joined_groups(views: DataFrame, participants: DataFrame, flags=FLAG_NAMES, v
     many partitions instead of piling up under the NULL key.
     """
     g = view_groups(views).withColumn("_salt", null_safe_salt("participant_id", GROUP))
-    p = participant_facts(participants, flags, values).withColumn("_p_salt", F.lit(0))
+    p = participant_facts(participants, flags, values).withColumn("_p_salt", F.lit(0).cast("long"))
     joined = g.join(
         p,
         (F.col("tenant") == F.col("p_tenant"))

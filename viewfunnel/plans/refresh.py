@@ -33,12 +33,8 @@ def tenant_presence(scope: DataFrame, views: DataFrame, participants: DataFrame)
     )
 
 
-def tenant_status(scope: DataFrame, views: DataFrame, participants: DataFrame, day, run_ts, rows: DataFrame | None = None) -> DataFrame:
-    """``tenant, status, report_rows`` for every scoped tenant."""
-    status = tenant_presence(scope, views, participants)
-    if rows is None:
-        healthy = status.where(F.col("status") == "ok")
-        rows = report.campaign_report(tenants.scoped(views, healthy), tenants.scoped(participants, healthy), day, run_ts)
+def with_row_counts(status: DataFrame, rows: DataFrame) -> DataFrame:
+    """``tenant, status, report_rows``; a missing tenant has none."""
     counts = rows.groupBy("tenant").agg(F.count(F.lit(1)).alias("report_rows"))
     return status.join(counts, "tenant", "left").select(
         "tenant",
@@ -47,6 +43,14 @@ def tenant_status(scope: DataFrame, views: DataFrame, participants: DataFrame, d
     )
 
 
+def tenant_status(scope: DataFrame, views: DataFrame, participants: DataFrame, day, run_ts) -> DataFrame:
+    """``tenant, status, report_rows`` for every scoped tenant."""
+    status = tenant_presence(scope, views, participants)
+    healthy = status.where(F.col("status") == "ok")
+    rows = report.campaign_report(tenants.scoped(views, healthy), tenants.scoped(participants, healthy), day, run_ts)
+    return with_row_counts(status, rows)
+
+
 def refresh_day(spark, sources_root: str, table_path: str, day, run_ts, pattern: str = tenants.DEFAULT_PATTERN) -> DataFrame:
     """Refresh one day of the published report for the tenants in scope.
 
@@ -64,4 +68,4 @@ def refresh_day(spark, sources_root: str, table_path: str, day, run_ts, pattern:
     rows = report.campaign_report(tenants.scoped(views, healthy), tenants.scoped(participants, healthy), day, run_ts)
     rows = rows.transform(materialize)
     replace_report_day(spark, rows, table_path, healthy, day)
-    return tenant_status(scope, views, participants, day, run_ts, rows=rows)
+    return with_row_counts(status, rows)

@@ -90,7 +90,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = clustered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
 
 

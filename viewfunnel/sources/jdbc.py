@@ -72,7 +72,7 @@ def stage_tenants(
             read_tenant_table(spark, url_for(tenant), table, schema, **read_options).write.mode("overwrite").parquet(target)
             results.append((tenant, "ok", None))
         except Exception as error:  # a tenant's failure must not stop the run
-            results.append((tenant, "failed", str(error)[:500]))
+            results.append((tenant, "failed", str(error)))
     status = spark.createDataFrame(results, "tenant string, status string, error string")
     staged = [t for t, s, _ in results if s == "ok"]
     if not staged:

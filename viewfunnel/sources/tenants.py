@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewfunnel.functions.json_parts import strict_json
 from viewfunnel.operators.keys import keep_keys
 
 DEFAULT_PATTERN = "db_practice_%"
@@ -19,14 +20,11 @@ def parse_manifest(body):
     """Column: the manifest text as ``array<string>``, NULL unless it is a
     strict JSON array of strings.
 
-    The text is wrapped in one more array so that trailing text after the
-    value is a parse error, and single quotes and NaN are refused.  The
+    Trailing text, single quotes and NaN are refused.  The
     element types are checked on the variant form, since the string schema
     would quietly turn a number into text.
     """
-    opts = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<string>>", opts)
-    arr = F.when(F.size(wrapped) == 1, wrapped[0])
+    arr = strict_json(body, "array<string>")
     kind = F.schema_of_variant(F.try_parse_json(body))
     strings_only = kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.exists(arr, lambda x: x.isNull())
     return F.when(arr.isNotNull() & F.coalesce(strings_only, F.lit(False)), arr)

@@ -71,8 +71,9 @@ def streaming_view_counts(
     state this way, and a replayed batch rewrites the same counts.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = append_new_views(batch, store_path)
-        pairs = touched_pairs(fresh.drop("ingest_day")).transform(materialize)
+        append_new_views(batch, store_path)
+        # Of the whole batch: a replayed one may have been stored but not counted.
+        pairs = touched_pairs(batch).transform(materialize)
         if pairs.limit(1).count():
             _recount(batch.sparkSession, store_path, pairs, counts_path)
 
@@ -112,14 +113,11 @@ def apply_changes(changes: DataFrame, state_path: str) -> DataFrame:
         .withColumn("bucket", _bucket())
         .transform(materialize)
     )
-    parts = [(r.tenant, r.bucket) for r in batch.select("tenant", "bucket").distinct().collect()]
-    if not parts:
+    if batch.isEmpty():
         return batch.select("tenant", "id")
-    state = spark.read.parquet(state_path)
-    touched_parts = F.lit(False)
-    for tenant, bucket in parts:
-        touched_parts = touched_parts | ((F.col("tenant") == tenant) & (F.col("bucket") == bucket))
-    current = state.where(touched_parts).select(*STATE_COLUMNS, "bucket")
+    state = spark.read.schema(batch.schema).parquet(state_path)
+    touched = batch.select("tenant", "bucket").distinct()
+    current = state.join(touched, ["tenant", "bucket"], "left_semi").select(*STATE_COLUMNS, "bucket")
     merged = people.latest_state(current.unionByName(batch).drop("bucket")).withColumn("bucket", _bucket())
     merged = merged.select(*STATE_COLUMNS, "bucket").transform(materialize)
     _overwrite_partitions(merged, state_path, ["tenant", "bucket"])
@@ -164,11 +162,7 @@ def days_of_participants(spark: SparkSession, keys: DataFrame, index_path: str)
     if index is None:
         return spark.createDataFrame([], "tenant string, report_day date")
     keyed = keys.withColumn("bucket", _bucket()).select("tenant", "id", "bucket").distinct()
-    parts = [(r.tenant, r.bucket) for r in keyed.select("tenant", "bucket").distinct().collect()]
-    touched = F.lit(False)
-    for tenant, bucket in parts:
-        touched = touched | ((F.col("tenant") == tenant) & (F.col("bucket") == bucket))
-    return index.where(touched).join(keyed, ["tenant", "bucket", "id"], "left_semi").select("tenant", "report_day").distinct()
+    return index.join(keyed, ["tenant", "bucket", "id"], "left_semi").select("tenant", "report_day").distinct()
 
 
 def _refresh_pairs(spark: SparkSession, pairs: DataFrame, view_store: str, state_path: str, report_path: str) -> None:
@@ -205,9 +199,11 @@ def incremental_report_refresh(
     index_path = view_store.rstrip("/") + "_participant_days"
 
     def on_views(batch: DataFrame, batch_id: int) -> None:
-        fresh = append_new_views(batch, view_store)
-        index_participant_days(fresh.drop("ingest_day"), index_path)
-        pairs = touched_pairs(fresh.drop("ingest_day")).transform(materialize)
+        append_new_views(batch, view_store)
+        # Of the whole batch: a replayed one may have been stored but neither
+        # indexed nor reported.  Days indexed twice are read once.
+        index_participant_days(batch, index_path)
+        pairs = touched_pairs(batch).transform(materialize)
         if pairs.limit(1).count():
             _refresh_pairs(batch.sparkSession, pairs, view_store, state_path, report_path)
 
