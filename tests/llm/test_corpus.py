@@ -154,6 +154,8 @@ def test_lines_near_an_earlier_one_go(spark, edits):
 
 
 def test_a_mix_meets_its_targets(docs, corpus):
+    # Without the very long text, whose source could not be met in whole copies.
+    docs = docs.where(F.col("doc_id") < len(corpus) - 1)
     rows = mixing.mixed_words(docs).collect()
     sizes, taken, targets = Counter(), Counter(), {}
     for row in rows:

@@ -15,11 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewfunnel.llm.text import WORD
+from viewfunnel.operators.keys import keep_keys
 from viewfunnel.session import materialize
 
 # Shorter lines, such as headings and list marks, may repeat.
 SHORTEST = 10
 
+# The most hashes of lines that meet another sent whole to every task, about 30
+# MB; more of them are joined by a shuffle.
+MET_LINES_SENT = 1_000_000
+
 
 def segment_keys(line: Column, length: Column, edits: int) -> Column:
     """The index entries and probes of a line: an array of ``(key, own)``.
@@ -96,14 +101,13 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     A line needs one such witness only, so the comparison is a semi-join and
     its result never grows with the number of similar pairs.
     """
-    distinct = lines.groupBy("a", "b").agg(F.min("place").alias("place"), F.min("line").alias("line"))
-    keyed = distinct.select("a", "b", "place", "line", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k"))
-    keys = keyed.select("a", "b", F.xxhash64("place").alias("at"), "k.key", "k.own")
-    shared = keys.groupBy("key").agg(F.min("at").alias("x"), F.max("at").alias("y"), F.max("own").alias("own")).where("x <> y AND own").select("key")
-    # The place is kept so that both readers of the distinct lines need the same
-    # columns, and Spark shuffles their text once.
-    met = keys.join(shared, "key", "left_semi").select("a", "b", "at").distinct()
-    text = distinct.join(met, ["a", "b"], "left_semi").withColumn("codes", code_points(F.col("line")))
+    keys = lines.select("a", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k")).select("a", "k.key", "k.own")
+    shared = keys.groupBy("key").agg(F.min("a").alias("x"), F.max("a").alias("y"), F.max("own").alias("own")).where("x <> y AND own").select("key")
+    met = keys.join(shared, "key", "left_semi").select("a")
+    # Few lines meet another, and only their text is shuffled.
+    candidates = keep_keys(lines, met, "a", MET_LINES_SENT)
+    distinct = candidates.groupBy("a", "b").agg(F.min("place").alias("place"), F.min("line").alias("line"))
+    text = distinct.withColumn("codes", code_points(F.col("line")))
     text = text.withColumn("letters", letter_parity(F.col("codes")))
     rows = text.select("*", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k")).select(
         "a", "b", "place", "codes", "letters", "k.key", "k.own"
