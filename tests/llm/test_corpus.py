@@ -294,3 +294,11 @@ def test_archives_convert_and_read_back(spark, tmp_path, version):
     assert rows[2].refers_to == rows[0].record_id and rows[2].payload_digest == rows[0].payload_digest
     header, _ = next(archives.read_warc(archives.opened(converted.first().file)))
     assert header["warc-date"] == "2001-02-03T04:05:06Z" and header["warc-target-uri"] == "http://a.example/0 k"
+
+
+def test_good_documents_keep_their_columns(spark):
+    good = " ".join(f"the word{i} of it" for i in range(40))
+    rows = spark.createDataFrame([(1, good, "x", "clash", -1, 0), (2, "too short", "x", "clash", -1, 0), (3, None, None, None, None, None)], SCHEMA)
+    found = quality.good_documents(rows)
+    assert found.columns == rows.columns
+    assert [tuple(r) for r in found.collect()] == [(1, good, "x", "clash", -1, 0)]

@@ -164,3 +164,15 @@ def judge_quality(
     return quality_counts(plain, text).withColumns(
         {"base_failed": ~compiled(base), "kept": compiled(base) & compiled(rules)}
     )
+
+
+def good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass every rule, with their own columns.
+
+    The optimiser would move the filter below the counts and repeat their
+    whole expressions in it many times over.  It leaves a filter in place that
+    also reads a row number.
+    """
+    judged = judge_quality(docs.select(F.col(f"`{text}`").alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document")))
+    numbered = judged.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where(F.col("kept") & (F.col("_row") >= 0)).select("_document.*")
