@@ -297,7 +297,7 @@ def test_archives_convert_and_read_back(spark, tmp_path, version):
 
 
 def test_good_documents_keep_their_columns(spark):
-    good = " ".join(f"the word{i} of it" for i in range(40))
+    good = " ".join(f"word{i} the name{i}" for i in range(40))
     rows = spark.createDataFrame([(1, good, "x", "clash", -1, 0), (2, "too short", "x", "clash", -1, 0), (3, None, None, None, None, None)], SCHEMA)
     found = quality.good_documents(rows)
     assert found.columns == rows.columns
