@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ["campaign_view", "participant", "participant_update", "tenant_list", "dashboard_report"]
+TABLES = ["campaign_view", "view_step", "participant", "participant_update", "tenant_list", "dashboard_report"]
 
 
 def duckdb_rows(root: str, sql: str) -> pd.DataFrame:

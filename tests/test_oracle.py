@@ -67,6 +67,11 @@ JOBS = {
     "link_first_touch": batch.link_first_touch,
     "tenant_source_health": batch.tenant_source_health,
     "report_as_of": batch.report_as_of,
+    "supporter_retention": batch.supporter_retention,
+    "payment_lead_time": batch.payment_lead_time,
+    "payment_reminder_list": batch.payment_reminder_list,
+    "recurring_supporter_movement": batch.recurring_supporter_movement,
+    "view_step_funnel": batch.view_step_funnel,
     "report_dedup_latest": lambda spark, root: published.report_dedup_latest(read_table(spark, root, "dashboard_report")),
 }
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewfunnel import schemas
 from viewfunnel.functions import formatting as fmt
+from viewfunnel.functions.folding import fold_link
 from viewfunnel.operators import metrics, totals, windows
 from viewfunnel.session import materialize
 
@@ -64,8 +64,35 @@ def trailing_day_report(views: DataFrame, participants: DataFrame, as_of, run_ts
     return report_from_windowed(windows.trailing_window(views, as_of), participants, run_ts)
 
 
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.REPORT)
+def folded_participants(participants: DataFrame) -> DataFrame:
+    """Participants whose phone numbers and states are spelt in one way.
+
+    States the report tests for become upper case, others their folded form,
+    which equals none of those.
+    """
+
+    def state(name: str) -> Column:
+        folded = fold_link(F.col(name))
+        return F.when(folded.isin("paid", "error", "declined", "active"), F.upper(folded)).otherwise(folded)
+
+    return participants.withColumns({"telephone": fold_link(F.col("telephone")), "status": state("status"), "custom_text4": state("custom_text4")})
+
+
+def campaign_report_folded(views: DataFrame, participants: DataFrame, day, run_ts) -> DataFrame:
+    """One day's report with links, states and phone numbers compared ignoring
+    case and accents, as many source databases do.
+
+    Links that fold alike are one group, shown by its least spelling; the rules
+    for ``TOTAL`` and empty links apply to that spelling.
+    """
+    windowed = windows.day_window(views, day)
+    group = ["tenant", "campaign_id", "folded"]
+    spellings = windowed.where(F.col("campaign_id").isNotNull()).select("tenant", "campaign_id", "view_r").distinct()
+    shown = spellings.withColumn("folded", fold_link(F.col("view_r"))).groupBy(*group).agg(F.min("view_r").alias("link"))
+    alike = windowed.withColumn("view_r", fold_link(F.col("view_r")))
+    merged = metrics.merge_link_metrics(alike, folded_participants(participants)).withColumnRenamed("link", "folded")
+    named = merged.join(shown, group, "left").drop("folded").transform(materialize)
+    return format_report(totals.links_with_totals(named), run_ts)
 
 
 ORDER = ["tenant", "report_day", "campaign_id", "is_total", "link"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from viewfunnel.functions import formatting as fmt
 from viewfunnel.functions import segments
 from viewfunnel.functions.json_parts import json_parts
-from viewfunnel.operators import analysis, joins, metrics, published, report, totals, windows
+from viewfunnel.operators import analysis, joins, metrics, published, report, supporters, totals, windows
 from viewfunnel.operators import participants as people
 from viewfunnel.plans import refresh
 from viewfunnel.session import materialize, work_path
@@ -370,3 +370,33 @@ def tenant_source_health(spark: SparkSession, root: str) -> DataFrame:
     return analysis.tenant_source_health(
         read_table(spark, root, "campaign_view"), _participants(spark, root), read_table(spark, root, "participant_update")
     )
+
+
+def campaign_report_folded(spark: SparkSession, root: str, day=REPORT_DAY, run_ts=None) -> DataFrame:
+    """One day's report, ignoring case and accents."""
+    return report.campaign_report_folded(_views(spark, root), _participants(spark, root), day, run_ts or run_time())
+
+
+def supporter_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Participants by the week they were first seen and the weeks they return."""
+    return supporters.supporter_retention(_views(spark, root), _participants(spark, root))
+
+
+def payment_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Median time and views between first seeing a campaign and paying."""
+    return supporters.payment_lead_time(_views(spark, root), _participants(spark, root), _changes(spark, root))
+
+
+def payment_reminder_list(spark: SparkSession, root: str) -> DataFrame:
+    """Phone numbers to remind of a failed payment, with the link last seen."""
+    return supporters.payment_reminder_list(_views(spark, root), _participants(spark, root), _changes(spark, root))
+
+
+def recurring_supporter_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Recurring supporters per tenant and day: joined, lost and remaining."""
+    return supporters.recurring_supporter_movement(_participants(spark, root), _changes(spark, root))
+
+
+def view_step_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How far the visitors of each campaign link get towards the checkout."""
+    return supporters.view_step_funnel(_views(spark, root), read_table(spark, root, "view_step"))

@@ -18,6 +18,16 @@ VIEW = T.StructType(
     ]
 )
 
+VIEW_STEP = T.StructType(
+    [
+        T.StructField("step_id", T.LongType()),
+        T.StructField("tenant", T.StringType()),
+        T.StructField("view_id", T.LongType()),
+        T.StructField("step", T.StringType()),
+        T.StructField("done_at", T.TimestampNTZType()),
+    ]
+)
+
 PARTICIPANT_FIELDS = [
     T.StructField("created", T.TimestampNTZType()),
     T.StructField("name", T.StringType()),
@@ -90,6 +100,7 @@ REPORT_COLUMNS = [f.name for f in REPORT]
 
 SCHEMAS = {
     "campaign_view": VIEW,
+    "view_step": VIEW_STEP,
     "participant": PARTICIPANT,
     "participant_update": PARTICIPANT_UPDATE,
     "tenant_list": TENANT_LIST,
