@@ -270,6 +270,7 @@ def test_url_rules(spark):
     rows = spark.createDataFrame([(url, "clash") for url in due], "url string, host string")
     found = urls.judge_urls(rows, rules).collect()
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in found} == due
+    assert urls.judge_urls(rows, rules).count() == len(due)  # the same rules again
     assert urls.judge_urls(rows, []).where("rule IS NOT NULL").count() == 0
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import struct
 import tempfile
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -57,7 +58,8 @@ def write_rules(rules: Iterable[tuple[str, str, str]], folder: str) -> str:
             *texts,
         ]
     )
-    path = os.path.join(folder, f"url-rules-{xxhash.xxh64_hexdigest(body)}.bin")
+    # A session ships a file name once, and equal rules may be written again.
+    path = os.path.join(folder, f"url-rules-{uuid.uuid4().hex}.bin")
     with open(path, "wb") as out:
         out.write(body)
     return path
