@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from viewfunnel import schemas
@@ -54,6 +55,18 @@ def test_replace_day_keeps_other_days_and_clears_emptied(spark, tmp_path):
     assert out.where((F.col("tenant") == TENANT) & (F.col("report_day") == DAY) & F.col("link").startswith("old")).count() == 0
 
 
+def test_a_run_that_stops_leaves_the_old_rows(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "report")
+    tables.write_report_table(_old_rows(spark, "007", DAY, 3), path)
+    before = _table(spark, path)
+    # Made-up failure after the new rows are stored, before they are listed.
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr("pyspark.sql.classic.dataframe.DataFrame.coalesce", lambda *_: (_ for _ in ()).throw(RuntimeError()))
+        tables.write_report_table(_old_rows(spark, "008", DAY, 5), path)
+    assert _table(spark, path) == before
+    assert {r.tenant for r in tables.read_report(spark, path).collect()} == {"007"}
+
+
 def _write_sources(spark, root, manifest_body):
     views, participants = frames(spark)
     views.write.parquet(os.path.join(root, "campaign_view.parquet"))

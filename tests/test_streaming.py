@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewfunnel import schemas
 from viewfunnel.operators import participants as people
 from viewfunnel.operators import report, windows
+from viewfunnel.sinks.tables import read_report
 from viewfunnel.streaming import jobs
 from viewfunnel.streaming.store import VIEW_COLUMNS, stored_views
 
@@ -102,7 +103,7 @@ def test_incremental_report_equals_backfill(spark, tmp_path):
             f"{base}/report",
             f"{base}/ckpt",
         )
-    got = spark.read.schema(schemas.REPORT).parquet(f"{base}/report").drop("created")
+    got = read_report(spark, f"{base}/report").drop("created")
     views = spark.createDataFrame([r for rows in VIEW_FILES for r in rows], schemas.VIEW)
     changes = spark.createDataFrame([r for rows in CHANGE_FILES for r in rows], schemas.PARTICIPANT_UPDATE)
     want = report.backfill_report(views, people.participant_upsert(snapshot, changes), dt.datetime(2025, 3, 1)).drop("created")

@@ -1,87 +1,39 @@
-"""Partitioned Parquet tables: day replacement, full rewrites, read-back."""
+"""The published report: day replacement, whole rewrites, read-back."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewfunnel import schemas
 from viewfunnel.operators.keys import keep_keys
+from viewfunnel.operators.published import report_dedup_latest
 from viewfunnel.operators.windows import day_literal
-from viewfunnel.session import materialize
+from viewfunnel.sinks.versions import clustered, publish, read_published
 
 PARTITIONS = ["report_day", "tenant"]
 
-# Characters Spark escapes as %XX in partition folder names.
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def partition_value(value: str) -> str:
-    """A partition value as Spark spells it in a folder name."""
-    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in value)
-
-
-def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows gathered by ``columns`` ahead of a write partitioned by them.
-
-    A rebalance lets adaptive execution merge small partitions into few
-    files and split the rows of a hot value (a tenant or day holding a
-    large share of the rows) over several tasks, each writing its own file
-    in that value's folder, so no single task writes a whole hot partition.
-    """
-    return df.hint("rebalance", *columns)
-
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The published report with its declared schema."""
-    return spark.read.schema(schemas.REPORT).parquet(path).select(*schemas.REPORT_COLUMNS)
+    return read_published(spark, path, schemas.REPORT, PARTITIONS)
 
 
 def write_report_table(report: DataFrame, path: str) -> None:
-    """Write a complete report, replacing whatever the table held.
-
-    Rows are clustered by the partition columns first, so each (day,
-    tenant) partition gets few files.
-    """
-    (
-        clustered(report.select(*schemas.REPORT_COLUMNS), PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
+    """Publish a complete report in the place of whatever the table held."""
+    publish(report.select(*schemas.REPORT_COLUMNS), path, PARTITIONS)
 
 
 def replace_report_day(spark: SparkSession, new_rows: DataFrame, path: str, scope: DataFrame, day) -> None:
-    """Replace the rows of ``day`` for every tenant of ``scope``.
-
-    Partitions present in ``new_rows`` are swapped by dynamic partition
-    overwrite: Spark stages the new files and moves each partition into
-    place, so other days and tenants are never touched.  A scoped tenant
-    without new rows must end with none for the day; dynamic overwrite would
-    leave such a partition alone, so it is overwritten with an empty file.
-    The scope is one row per tenant, so listing the emptied ones on the
-    driver is cheap.  Writing the same rows twice equals writing once.
+    """Replace the rows of ``day`` for every tenant of ``scope``, all at once.
+
+    A scoped tenant without new rows ends with none for the day; other days
+    and tenants are never touched.  Writing the same rows twice equals writing
+    once.
     """
     rows = keep_keys(new_rows.where(F.col("report_day") == day_literal(day)), scope, "tenant")
-    rows = rows.select(*schemas.REPORT_COLUMNS).transform(materialize)
-    (
-        clustered(rows, PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
-    written = {r.tenant for r in rows.select("tenant").distinct().collect()}
-    emptied = [r.tenant for r in scope.select("tenant").distinct().collect() if r.tenant not in written]
-    data_columns = [c for c in schemas.REPORT_COLUMNS if c not in PARTITIONS]
-    empty = spark.createDataFrame([], schemas.REPORT).select(*data_columns)
-    day_text = str(day)[:10]
-    for tenant in emptied:
-        target = os.path.join(path, f"report_day={day_text}", f"tenant={partition_value(tenant)}")
-        empty.coalesce(1).write.mode("overwrite").parquet(target)
+    replaced = scope.select("tenant").distinct().withColumn("report_day", day_literal(day))
+    publish(rows.select(*schemas.REPORT_COLUMNS), path, PARTITIONS, replaced)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -95,13 +47,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def rewrite_deduplicated(spark: SparkSession, path: str) -> None:
-    """Rewrite the published table in place, one row per key (latest wins).
+    """Publish the table anew with one row per key (latest wins).
 
-    The cleaned rows are checkpointed first, which ends their dependence on
-    the files about to be replaced; the table is then overwritten whole.
-    Running it again changes nothing.
+    Readers see the old rows until the clean ones are complete.  Running it
+    again changes nothing.
     """
-    from viewfunnel.operators.published import report_dedup_latest
-
-    cleaned = report_dedup_latest(read_report(spark, path)).transform(materialize)
-    write_report_table(cleaned, path)
+    write_report_table(report_dedup_latest(read_report(spark, path)), path)

@@ -7,12 +7,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from viewfunnel import schemas
 from viewfunnel.operators import participants as people
 from viewfunnel.operators import report, windows
-from viewfunnel.sinks.tables import PARTITIONS, clustered
+from viewfunnel.sinks.tables import PARTITIONS
+from viewfunnel.sinks.versions import clustered, newest_list, publish, read_published
 from viewfunnel.streaming.store import append_new_views, read_or_none, touched_pairs, views_of_pairs
 from viewfunnel.session import materialize
 
@@ -80,7 +82,19 @@ def streaming_view_counts(
     return _start(views, handle, checkpoint, "streaming_view_counts", available_now)
 
 
-STATE_COLUMNS = ["tenant", "id", "src", "changed_at", "change_id", "op", *schemas.PARTICIPANT_ATTRS]
+STATE_PARTITIONS = ["tenant", "bucket"]
+STATE = T.StructType(
+    [
+        T.StructField("tenant", T.StringType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("src", T.IntegerType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
+        T.StructField("change_id", T.LongType()),
+        T.StructField("op", T.StringType()),
+        *schemas.PARTICIPANT_FIELDS,
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
 
 
 def _bucket(col="id"):
@@ -90,11 +104,11 @@ def _bucket(col="id"):
 def init_participant_state(participants: DataFrame, state_path: str) -> None:
     """Write the snapshot as the starting state, unless a state exists."""
     spark = participants.sparkSession
-    if read_or_none(spark, state_path) is not None:
+    if newest_list(spark, state_path, [STATE[c] for c in STATE_PARTITIONS])[0] is not None:
         return
     empty_changes = spark.createDataFrame([], schemas.PARTICIPANT_UPDATE)
     state = people.latest_state(people.participant_events(participants, empty_changes)).withColumn("bucket", _bucket())
-    clustered(state, ["tenant", "bucket"]).write.mode("overwrite").partitionBy("tenant", "bucket").parquet(state_path)
+    publish(state.select(*STATE.names), state_path, STATE_PARTITIONS)
 
 
 def apply_changes(changes: DataFrame, state_path: str) -> DataFrame:
@@ -115,18 +129,17 @@ def apply_changes(changes: DataFrame, state_path: str) -> DataFrame:
     )
     if batch.isEmpty():
         return batch.select("tenant", "id")
-    state = spark.read.schema(batch.schema).parquet(state_path)
-    touched = batch.select("tenant", "bucket").distinct()
-    current = state.join(touched, ["tenant", "bucket"], "left_semi").select(*STATE_COLUMNS, "bucket")
+    state = read_published(spark, state_path, STATE, STATE_PARTITIONS)
+    touched = batch.select(*STATE_PARTITIONS).distinct()
+    current = state.join(touched, STATE_PARTITIONS, "left_semi").select(*STATE.names)
     merged = people.latest_state(current.unionByName(batch).drop("bucket")).withColumn("bucket", _bucket())
-    merged = merged.select(*STATE_COLUMNS, "bucket").transform(materialize)
-    _overwrite_partitions(merged, state_path, ["tenant", "bucket"])
+    publish(merged.select(*STATE.names), state_path, STATE_PARTITIONS, touched)
     return batch.select("tenant", "id").distinct()
 
 
 def read_current_participants(spark: SparkSession, state_path: str) -> DataFrame:
     """The participant table as the state holds it now."""
-    return people.current_participants(spark.read.parquet(state_path))
+    return people.current_participants(read_published(spark, state_path, STATE, STATE_PARTITIONS))
 
 
 def participant_change_stream(
@@ -170,8 +183,7 @@ def _refresh_pairs(spark: SparkSession, pairs: DataFrame, view_store: str, state
     run_ts = dt.datetime.now().replace(microsecond=0)
     views = views_of_pairs(spark, view_store, pairs)
     rows = report.report_from_windowed(views, read_current_participants(spark, state_path), run_ts)
-    rows = rows.transform(materialize)
-    _overwrite_partitions(rows.select(*schemas.REPORT_COLUMNS), report_path, PARTITIONS)
+    publish(rows.select(*schemas.REPORT_COLUMNS), report_path, PARTITIONS, pairs)
 
 
 def incremental_report_refresh(

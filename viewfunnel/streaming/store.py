@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from viewfunnel import schemas
 from viewfunnel.operators import windows
 from viewfunnel.session import materialize
-from viewfunnel.sinks.tables import clustered
+from viewfunnel.sinks.versions import clustered
 
 VIEW_COLUMNS = [f.name for f in schemas.VIEW]
 
