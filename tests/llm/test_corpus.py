@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from viewfunnel.llm import archives, fingerprints, lines, mixing, neardup, packing, quality, sharding, tokenfiles, urls
 from viewfunnel.llm.tokens import TextEncoder
 from viewfunnel.session import work_path
@@ -303,3 +304,14 @@ def test_good_documents_keep_their_columns(spark):
     found = quality.good_documents(rows)
     assert found.columns == rows.columns
     assert [tuple(r) for r in found.collect()] == [(1, good, "x", "clash", -1, 0)]
+
+
+def test_one_row_of_near_copies_stays_and_all_without_an_id(spark):
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [(2, text, "x"), (2, text, "x"), (2, text + " more", "x"), (3, text, "y"), (4, "another text", "y"), (5, None, "y"), (5, None, "y")]
+    rows += [(None, text, "x"), (None, text, "x"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert found.columns == docs.columns
+    due = [(2, text, "x"), (4, "another text", "y"), (5, None, "y"), (None, text, "x"), (None, text, "x"), (None, None, None)]
+    assert Counter(map(tuple, found.collect())) == Counter(due)
