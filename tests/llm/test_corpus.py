@@ -257,6 +257,16 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len(shards) > 1 for shards in homes.values()) <= 7
 
 
+def test_shards_keep_copies_together_when_every_document_has_one(spark):
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.floor(F.col("id") / 2).cast("string").alias("text"))
+    homes, sizes = {}, Counter()
+    for row in sharding.shard_documents(rows, shards=40).collect():
+        homes.setdefault(row.text_crc32, set()).add(row.shard)
+        sizes[row.shard] += 1
+    assert set(sizes.values()) == {100} and len(sizes) == 40
+    assert sum(len(shards) > 1 for shards in homes.values()) < 40
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
     due = {

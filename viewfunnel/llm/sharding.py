@@ -3,8 +3,9 @@
 Documents with the same link value (by default the same text) should share a
 shard.  Labels spread as in balanced label propagation: in each round every
 group's documents that are still apart move towards the shard that holds most
-of the group, as far as that shard's quota of free places allows.  A last pass
-over the documents in label order evens the counts out exactly.
+of the group, as far as that shard's quota of places allows, counting those that
+others leave.  A last pass over the documents in label order evens the counts
+out exactly, and cuts one group at most between two shards.
 """
 
 from __future__ import annotations
@@ -25,18 +26,19 @@ def propagate(cells: DataFrame, shards: int, quota: float, rounds: int = 6) -> D
     """Labels for ``cells`` (``link, home, n``: the documents of a group that
     began in shard ``home``): the same rows with ``label``.
 
-    A cell moves as one, so a group larger than a shard stays in pieces that
-    fit.  When more documents want into a shard than its quota has room for,
-    that share of the groups is let in which fills it, chosen by hash, and the
-    rest try again next round.  It ends when nothing moves or after
-    ``rounds``; what is apart then stays apart, which costs locality only.
+    When more documents want into a shard than its quota has room for, that
+    share of the groups is let in which fills it, chosen by hash, and the rest
+    try again next round.  Places that documents want to leave count as room.
+    It ends when nothing moves or after ``rounds``.  Groups still apart then
+    unite where most of them is: a label may hold more than its quota, as the
+    documents are dealt evenly in label order afterwards.
     """
     held = cells.withColumn("label", F.col("home")).transform(materialize)
     for turn in range(rounds):
         sums = held.groupBy("link", "label").agg(F.sum("n").alias("n"))
         best = sums.groupBy("link").agg(F.max_by("label", F.struct("n", F.xxhash64("link", "label"))).alias("target"))
         wish = held.join(best, "link").withColumn("moves", F.col("label") != F.col("target"))
-        loads = held.groupBy("label").agg(F.sum("n").alias("held"))
+        loads = wish.where(~F.col("moves")).groupBy("label").agg(F.sum("n").alias("held"))
         wanted = wish.where("moves").groupBy("target").agg(F.sum("n").alias("wanted"))
         room = wanted.join(loads, wanted.target == loads.label, "left").select(
             "target", (F.greatest(F.lit(quota) - F.coalesce("held", F.lit(0)), F.lit(0.0)) / F.col("wanted")).alias("admitted")
@@ -50,7 +52,9 @@ def propagate(cells: DataFrame, shards: int, quota: float, rounds: int = 6) -> D
         if held.where("moved").isEmpty():
             break
         held = held.drop("moved")
-    return held.select("link", "home", "n", "label")
+    sums = held.groupBy("link", "label").agg(F.sum("n").alias("n"))
+    united = sums.groupBy("link").agg(F.max_by("label", F.struct("n", F.xxhash64("link", "label"))).alias("label"))
+    return held.select("link", "home", "n").join(united, "link")
 
 
 def shard_documents(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
