@@ -154,6 +154,32 @@ def test_lines_near_an_earlier_one_go(spark, edits):
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(rows, edits).collect()} == due
 
 
+def test_long_lines_may_differ_by_more(spark):
+    chance = random.Random(3)
+
+    def words(n: int) -> list[str]:
+        return ["".join(chance.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
+
+    texts, due = [], []
+    for n in (17, 20, 34, 70, 200):
+        first = words(n)
+        other_word = [*first[: n // 2], "".join("z" for _ in range(5)), *first[n // 2 + 1 :]]
+        line = " ".join(first)
+        allowed = len(line) // 20
+        # Replaced letters as far from each other as can be, and added ones.
+        spread = [[x + 1 for x in range(len(line) // (k + 1), len(line), len(line) // (k + 1) + 1)][:k] for k in (allowed, allowed + 1)]
+        near, far = ("".join("Z" if i in set(places) else c for i, c in enumerate(line)) for places in spread)
+        longer = "Y" * allowed + line
+        texts += [line, " ".join(other_word), near, longer, far]
+        due += [edit_distance(line, t) > allowed for t in (" ".join(other_word), near, longer)]
+    assert not any(due)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(rows).collect()}
+    for number, text in enumerate(texts):
+        near = any(edit_distance(text, other) <= min(len(text), len(other)) // 20 for other in texts[number - number % 5 : number])
+        assert found[number] == ("" if near else text), number
+
+
 def test_a_mix_meets_its_targets(docs, corpus):
     # Without the very long text, whose source could not be met in whole copies.
     docs = docs.where(F.col("doc_id") < len(corpus) - 1)

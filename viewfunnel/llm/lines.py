@@ -1,12 +1,12 @@
 """Removing lines that repeat, or nearly repeat, earlier lines of a corpus.
 
-Equal lines are found by hash.  For lines within a few edits of each other, each
-line is split into one more segments than edits: one segment at least is then
-left whole and stands, up to a small shift, in the same place in both lines.
-Segments go into an index by line length, place and content; longer lines
-probe it with their substrings.  Only lines that meet another there are
-compared, with an edit distance that keeps a band of the distance table as the
-bits of a few numbers.
+Equal lines are found by hash.  How many edits apart lines may be otherwise
+grows with their length.  In classes of similar length, each line is split into
+one more segments than edits: one segment at least is then left whole and
+stands, up to a small shift, in the same place in both lines.  Segments go into
+an index by class, place and content; lines as long or longer probe it with
+their substrings.  Only lines that meet another there are compared, with an
+edit distance that stops at the allowed edits.
 """
 
 from __future__ import annotations
@@ -26,26 +26,66 @@ SHORTEST = 10
 MET_LINES_SENT = 1_000_000
 
 
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
+def allowed_edits(length: Column, edits: int, percent: int) -> Column:
+    """How far apart lines may be of which the shorter has this length."""
+    return F.greatest(F.lit(edits), F.floor(length * percent / 100).cast("int"))
+
+
+def length_class(length: Column, edits: int, percent: int) -> Column:
+    """The allowed edits of a line and the size of its segments, which fit one
+    more time than that into every line of the class.
+
+    From a certain length on the size stays the same, and all longer lines are
+    one class, with -1 for the edits.
+    """
+    allowed = allowed_edits(length, edits, percent)
+    if not percent:
+        return F.struct(allowed.alias("edits"), F.floor(length / (allowed + 1)).cast("int").alias("size"))
+    most = max(1, 100 // percent - 1)
+    shortest = F.when(allowed > edits, F.ceil(allowed * 100 / F.lit(percent))).otherwise(length)
+    long = (allowed > edits) & (allowed >= most)
+    size = F.when(long, F.lit(most)).otherwise(F.floor(shortest / (allowed + 1)).cast("int"))
+    return F.struct(F.when(long, F.lit(-1)).otherwise(allowed).alias("edits"), size.alias("size"))
+
+
+def segment_keys(line: Column, edits: int, percent: int) -> Column:
     """The index entries and probes of a line: an array of ``(key, own)``.
 
-    ``own`` marks its segments' entries under its own length.  The others are
-    probes for lines of the same length or up to ``edits`` characters shorter,
-    from where a segment can have moved to if no more edits lie before and
-    behind it than there are segments.
+    ``own`` marks the entries of its segments under its own length class.  The
+    others are probes for lines as long or shorter.  The first half of the
+    segments is counted from the line's start and the rest from its end.  Of
+    two lines near each other one segment at least is whole and has no more
+    edits on either side than segments there, so it has moved no further.
+    Among the longest lines such moves reach everywhere, so each place is
+    probed once.
     """
-    entries = []
-    for shorter in range(edits + 1):
-        size = length - shorter
-        for i in range(edits + 1):
-            start, end = F.floor(size * i / (edits + 1)), F.floor(size * (i + 1) / (edits + 1))
-            for shift in range(-i, i + 1):
-                if abs(shift - shorter) > edits - i:
-                    continue
-                part = F.substring(line, (start + shift + 1).cast("int"), (end - start).cast("int"))
-                own = F.lit(shorter == 0 and shift == 0)
-                entries.append(F.struct(F.xxhash64(size, F.lit(i), part).alias("key"), own.alias("own")))
-    return F.array(*entries)
+
+    def entry(kind: Column, i: Column, start: Column, own: Column) -> Column:
+        part = F.substring(line, start + 1, kind["size"])
+        return F.struct(F.xxhash64(kind["edits"], kind["size"], i, part).alias("key"), own.alias("own"))
+
+    def of_line(known: Column) -> Column:
+        length = known["length"]
+
+        def of_class(kind: Column) -> Column:
+            allowed, size, is_own = kind["edits"], kind["size"], kind == known["class"]
+
+            def of_segment(i: Column) -> Column:
+                behind = allowed - i
+                start = F.when(i <= behind, i * size).otherwise(length - (behind + 1) * size)
+                reach = F.least(i, behind)
+                return F.transform(F.sequence(-reach, reach), lambda shift: entry(kind, i, start + shift, is_own & (shift == 0)))
+
+            anywhere = F.transform(F.sequence(F.lit(0), length - size), lambda at: entry(kind, F.lit(0), at, is_own & (at % size == 0)))
+            return F.when(allowed < 0, anywhere).otherwise(F.flatten(F.transform(F.sequence(F.lit(0), allowed), of_segment)))
+
+        shortest = F.greatest(length - allowed_edits(length, edits, percent), F.least(length, F.lit(SHORTEST)))
+        classes = F.array_distinct(F.transform(F.sequence(shortest, length), lambda n: length_class(n, edits, percent)))
+        return F.flatten(F.transform(classes, of_class))
+
+    # Bound to a name of their own, the length and class are computed once a line.
+    lengths = F.transform(F.array(F.length(line)), lambda n: F.struct(n.alias("length"), length_class(n, edits, percent).alias("class")))
+    return F.flatten(F.transform(lengths, of_line))
 
 
 def code_points(line: Column) -> Column:
@@ -63,73 +103,44 @@ def letter_parity(codes: Column) -> Column:
     return F.aggregate(codes, F.lit(0).cast("long"), flipped)
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two lines, given as ``code_points``, are at most ``edits``
-    insertions, deletions and replacements apart.
-
-    For each number of errors one integer holds the band: bit ``d`` is set when
-    the first ``j`` characters of ``b`` and the first ``j + d - edits`` of ``a`` can
-    be matched with so many errors.  Each character of ``b`` updates all of a
-    band's bits at once.
-    """
-    width = 2 * edits + 1
-    mask = F.lit((1 << width) - 1)
-
-    def step(bands: Column, at: Column) -> Column:
-        same, letter = F.lit(0), F.get(b, at)
-        for d in range(width):
-            same = same + F.when(F.get(a, at + (d - edits)) == letter, 1 << d).otherwise(0)
-        new = [F.get(bands, F.lit(0)).bitwiseAND(same)]
-        for e in range(1, edits + 1):
-            fewer, own = F.get(bands, F.lit(e - 1)), F.get(bands, F.lit(e))
-            replaced_or_added = fewer.bitwiseOR(F.shiftright(fewer, 1))
-            left_out = F.shiftleft(new[-1], 1)
-            new.append(own.bitwiseAND(same).bitwiseOR(replaced_or_added).bitwiseOR(left_out).bitwiseAND(mask))
-        return F.array(*new)
-
-    begun = F.array(*[F.lit(sum(1 << (edits + left_out) for left_out in range(e + 1))) for e in range(edits + 1)])
-    places = F.when(F.size(b) > 0, F.sequence(F.lit(0), F.size(b) - 1)).otherwise(F.array().cast("array<int>"))
-    ended = F.call_function("shiftleft", F.lit(1), F.size(a) - F.size(b) + edits)
-    matched = F.get(F.aggregate(places, begun, step), F.lit(edits)).bitwiseAND(ended) != 0
-    return F.when(F.abs(F.size(a) - F.size(b)) <= edits, matched).otherwise(F.lit(False))
-
-
-def near_lines(lines: DataFrame, edits: int) -> DataFrame:
+def near_lines(lines: DataFrame, edits: int, percent: int) -> DataFrame:
     """The distinct lines of ``lines`` (``a, b, place, line``) that have another
-    one within ``edits`` characters at an earlier place: their ``a, b``.
+    one near them at an earlier place: their ``a, b``.
 
     A line needs one such witness only, so the comparison is a semi-join and
     its result never grows with the number of similar pairs.
     """
-    keys = lines.select("a", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k")).select("a", "k.key", "k.own")
-    shared = keys.groupBy("key").agg(F.min("a").alias("x"), F.max("a").alias("y"), F.max("own").alias("own")).where("x <> y AND own").select("key")
-    met = keys.join(shared, "key", "left_semi").select("a")
+    entries = F.explode(segment_keys(F.col("line"), edits, percent))
+    keys = lines.select("a", entries.alias("k")).select("a", "k.key", "k.own")
+    shared = keys.groupBy("key").agg(F.min("a").alias("x"), F.max("a").alias("y"), F.max("own").alias("own")).where("x <> y AND own")
+    met = keep_keys(keys, shared, "key", MET_LINES_SENT).groupBy("a", "key").agg(F.max("own").alias("own")).transform(materialize)
     # Few lines meet another, and only their text is shuffled.
     candidates = keep_keys(lines, met, "a", MET_LINES_SENT)
     distinct = candidates.groupBy("a", "b").agg(F.min("place").alias("place"), F.min("line").alias("line"))
-    text = distinct.withColumn("codes", code_points(F.col("line")))
-    text = text.withColumn("letters", letter_parity(F.col("codes")))
-    rows = text.select("*", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k")).select(
-        "a", "b", "place", "codes", "letters", "k.key", "k.own"
-    )
+    text = distinct.withColumn("letters", letter_parity(code_points(F.col("line")))).transform(materialize)
+    rows = text.join(met, "a")
     later, earlier = rows.alias("later"), rows.alias("earlier")
+    allowed = allowed_edits(F.least(F.length("later.line"), F.length("earlier.line")), edits, percent)
     condition = (
         (F.col("later.key") == F.col("earlier.key"))
         & (F.col("earlier.place") < F.col("later.place"))
         & (F.col("earlier.own") | F.col("later.own"))
-        & (F.bit_count(F.col("earlier.letters").bitwiseXOR(F.col("later.letters"))) <= 2 * edits)
-        & within_edits(F.col("earlier.codes"), F.col("later.codes"), edits)
+        & (F.abs(F.length("later.line") - F.length("earlier.line")) <= allowed)
+        & (F.bit_count(F.col("earlier.letters").bitwiseXOR(F.col("later.letters"))) <= 2 * allowed)
+        & (F.call_function("levenshtein", F.col("earlier.line"), F.col("later.line"), allowed) >= 0)
     )
     return later.join(earlier, condition, "left_semi").select("a", "b").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int = 1, percent: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the lines that an earlier line repeats: all columns, and
     ``lines_removed``.
 
     Lines end at a line feed.  Of equal lines the first stays, in order of
     ``doc_id`` (NULL first) and place in the text; a line also goes when an
-    earlier one is within ``edits`` characters of it.  Lines shorter than
+    earlier one is near it: as many insertions, deletions and replacements of
+    characters apart as ``percent`` of the shorter line's length, or ``edits`` if
+    that is more.  Lines shorter than
     ``SHORTEST`` characters or without a word stay.  Other lines and their order
     are untouched; a text may become empty.  A NULL text stays NULL with 0
     removed.  Rows equal in id and text count as one document and lose the
@@ -140,7 +151,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, doc_id: str = "doc_id",
     lines = split.where((F.length("line") >= SHORTEST) & F.col("line").rlike(WORD)).select(
         F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), F.struct("id", "_a", "at").alias("place"), "line"
     )
-    near = near_lines(lines, edits).withColumn("near", F.lit(True)).transform(materialize)
+    near = near_lines(lines, edits, percent).withColumn("near", F.lit(True)).transform(materialize)
     places = lines.select("a", "b", "place")
     firsts = places.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first")).join(near, ["a", "b"], "left")
     repeated = places.join(firsts.where("n > 1 OR near"), ["a", "b"]).where("near OR place <> first")
