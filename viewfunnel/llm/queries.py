@@ -6,13 +6,14 @@ returns a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewfunnel.llm import fingerprints, lines, mixing, neardup, packing, quality, sharding, tokenfiles, urls
+from viewfunnel.llm import fingerprints, lines, mixing, neardup, packing, passages, quality, resampling, sharding, tokenfiles, urls, vectorcodes
 from viewfunnel.session import work_path
 from viewfunnel.sources.tables import table_path
 
@@ -83,3 +84,27 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without lines that repeat earlier ones."""
     return lines.drop_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def importance_draw(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the rank of those drawn."""
+    docs, target = table(spark, root, "documents"), table(spark, root, "benchmark")
+    drawn = resampling.draw(resampling.importance_scores(docs, target, keep=["doc_id"]))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every whole embedding's 16-byte code, with a digest of the codebooks."""
+    vectors = table(spark, root, "embeddings")
+    books = vectorcodes.train_codebooks(vectors)
+    coded = vectorcodes.with_label_error(vectorcodes.encode_vectors(vectors, books, keep=["vec_id", "label"]))
+    numbers = ",".join(map(str, books.ravel().tolist())) if books is not None else ""
+    digest = hashlib.sha256(numbers.encode()).hexdigest()
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that
+    stand elsewhere."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return passages.drop_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
