@@ -118,7 +118,7 @@ def test_suffixes_are_sorted():
     chance = random.Random(4)
     for letters in ("ab", "aab", "abcdefgh", "\0a\xff"):
         body = "".join(chance.choice(letters) * chance.choice([1, 1, 2, 30]) for _ in range(300)).encode("latin-1")
-        text = np.frombuffer(body + bytes(80), "u1")
+        text = np.frombuffer(body + bytes(64 + 2 * suffixes.BLOCK), "u1")
         wanted = np.zeros(len(text), bool)
         wanted[: len(body)] = [chance.random() < 0.6 for _ in body]
         order = suffixes.sorted_suffixes(text, wanted, 64)

@@ -29,26 +29,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewfunnel.llm.suffixes import common_prefixes, sorted_suffixes
+from viewfunnel.llm.suffixes import BLOCK, common_starts, sorted_suffixes, string_hashes
 from viewfunnel.session import materialize, share_package
 
 # Bytes of text whose suffixes are sorted at once, and those one task gets.
 SORTED_AT_ONCE = 4 << 20
-PER_TASK = 16 << 20
+PER_TASK = 4 << 20
 
-# A random number for each byte value, and an odd factor, for rolling hashes.
-BYTE_HASHES = np.frombuffer(b"".join(xxhash.xxh3_64_digest(bytes([b])) for b in range(256)), ">u8").astype("u8")
-FACTOR = 0x9E3779B97F4A7C15
-
-
-def string_hashes(text: np.ndarray, doublings: int) -> np.ndarray:
-    """A hash of the string of ``2**doublings`` bytes from each place on."""
-    hashes, factor, reach = BYTE_HASHES[text], FACTOR, 1
-    for _ in range(doublings):
-        hashes = hashes[:-reach] * np.uint64(factor) + hashes[reach:]
-        factor, reach = factor * factor % 2**64, 2 * reach
-    mixed = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(FACTOR)
-    return mixed ^ (mixed >> np.uint64(29))
+# An odd factor that spreads hashes, so that the least of them are random.
+SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
 
 def least_in_windows(numbers: np.ndarray, width: int) -> np.ndarray:
@@ -64,22 +53,25 @@ def stretches(text: bytes, length: int) -> np.ndarray:
     """Runs of passages with equal marks, one a row.
 
     Columns are the run's start, its number of passages, their mark, a hash of
-    the run's whole text, and whether the string behind the mark occurs in it
-    more than once, as it does where passages of one run are equal.
+    the run's whole text, and whether its passages may repeat each other.  Of two
+    equal ones the first then holds a string with the hash that is the mark where
+    the second no longer does, and the run goes on after that string.
     """
     if len(text) < length:
         return np.zeros((0, 5), "i8")
-    doublings = max(length // 4, 1).bit_length() - 1
-    width = length - (1 << doublings) + 1
-    hashes = string_hashes(np.frombuffer(text, "u1"), doublings)
+    short = 1 << max(length // 4, 1).bit_length() - 1
+    width = length - short + 1
+    hashes = string_hashes(np.frombuffer(text, "u1"), short) * SPREAD
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * SPREAD
     marks = least_in_windows(hashes, width)
     start = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]]))
     count = np.diff(np.append(start, len(marks)))
     rows = np.zeros((len(start), 5), "i8")
     rows[:, 0], rows[:, 1], rows[:, 2] = start, count, marks[start].view("i8")
-    places = list(zip(start.tolist(), count.tolist(), strict=True))
-    rows[:, 3] = np.array([xxhash.xxh3_64_intdigest(text[at : at + n + length - 1]) for at, n in places], "u8").view("i8")
-    rows[:, 4] = [np.count_nonzero(hashes[at : at + n + width - 1] == marks[at]) > 1 for at, n in places]
+    places = zip(start.tolist(), (start + count + length - 1).tolist(), strict=True)
+    rows[:, 3] = np.array([xxhash.xxh3_64_intdigest(text[at:end]) for at, end in places], "u8").view("i8")
+    left_behind = (hashes[: len(marks)] == marks) & np.append(marks[1:] == marks[:-1], False)
+    rows[:, 4] = np.logical_or.reduceat(left_behind, start)
     return rows
 
 
@@ -106,14 +98,14 @@ def marked_stretches(texts: DataFrame, length: int) -> DataFrame:
 def repeated_in(pieces: list[bytes], length: int) -> list[np.ndarray]:
     """For each piece, which of its passages stand elsewhere in the pieces."""
     # Zeros behind the last piece give every suffix a full length to compare.
-    text = np.frombuffer(b"".join(pieces) + bytes(length + 16), "u1")
+    text = np.frombuffer(b"".join(pieces) + bytes(length + 2 * BLOCK), "u1")
     ends = np.cumsum([len(piece) for piece in pieces])
     begins = np.zeros(len(text), bool)
     for end, piece in zip(ends.tolist(), pieces, strict=True):
         begins[end - len(piece) : end - length + 1] = True
     order = sorted_suffixes(text, begins, length)
     order = order[begins[order]]
-    same = common_prefixes(text, order, length) >= length
+    same = common_starts(text, order, length)
     repeated = np.zeros(len(text), bool)
     repeated[order[1:][same]] = True
     repeated[order[:-1][same]] = True
