@@ -67,6 +67,32 @@ def test_a_run_that_stops_leaves_the_old_rows(spark, tmp_path, monkeypatch):
     assert {r.tenant for r in tables.read_report(spark, path).collect()} == {"007"}
 
 
+def test_partition_values_come_back_as_they_were(spark, tmp_path):
+    path = str(tmp_path / "report")
+    names = ["", "a b", "50%", "x:y/z=1", "é", "007", None]
+    rows = [_old_rows(spark, name, DAY, 1) for name in names]
+    for row in rows:
+        tables.replace_report_day(spark, row, path, row.select("tenant"), DAY)
+    # A NULL tenant is in no scope, so its rows are not published.
+    assert {r.tenant for r in tables.read_report(spark, path).collect()} == set(names[:-1])
+    assert tables.read_report(spark, path).where("tenant = ''").count() == 1
+
+
+def test_reading_opens_only_what_is_in_force(spark, tmp_path):
+    path = str(tmp_path / "report")
+    tables.write_report_table(_old_rows(spark, TENANT, "2025-01-31", 2), path)
+    scope = spark.createDataFrame([(TENANT,)], "tenant string")
+    for n in range(1, 6):
+        tables.replace_report_day(spark, _old_rows(spark, TENANT, DAY, n), path, scope, DAY)
+    # Made-up trace of a writer that stopped before its list was complete.
+    os.makedirs(tmp_path / "report" / "versions" / "number=7" / "_temporary")
+    current = tables.read_report(spark, path)
+    assert current.count() == 7
+    assert len({os.path.dirname(file) for file in current.inputFiles()}) == 2
+    tables.replace_report_day(spark, _old_rows(spark, TENANT, DAY, 1), path, scope, DAY)
+    assert tables.read_report(spark, path).count() == 3
+
+
 def _write_sources(spark, root, manifest_body):
     views, participants = frames(spark)
     views.write.parquet(os.path.join(root, "campaign_view.parquet"))

@@ -109,3 +109,35 @@ def test_incremental_report_equals_backfill(spark, tmp_path):
     want = report.backfill_report(views, people.participant_upsert(snapshot, changes), dt.datetime(2025, 3, 1)).drop("created")
     cols = want.columns
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_the_running_refresh_keeps_up_with_both_feeds(spark, tmp_path):
+    vsrc, csrc, base = str(tmp_path / "views"), str(tmp_path / "changes"), str(tmp_path / "out")
+    _arrive(spark, vsrc, 0, VIEW_FILES[0], schemas.VIEW)
+    _arrive(spark, csrc, 0, CHANGE_FILES[0], schemas.PARTICIPANT_UPDATE)
+    snapshot = spark.createDataFrame(PARTICIPANTS, schemas.PARTICIPANT)
+    query = jobs.incremental_report_refresh(
+        jobs.file_stream(spark, _glob(vsrc), schemas.VIEW),
+        jobs.file_stream(spark, _glob(csrc), schemas.PARTICIPANT_UPDATE),
+        snapshot,
+        f"{base}/views",
+        f"{base}/state",
+        f"{base}/report",
+        f"{base}/ckpt",
+        available_now=False,
+        every="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        for i in (1, 2):
+            _arrive(spark, vsrc, i, VIEW_FILES[i], schemas.VIEW)
+            _arrive(spark, csrc, i, CHANGE_FILES[i], schemas.PARTICIPANT_UPDATE)
+            query.processAllAvailable()
+            views = spark.createDataFrame([r for rows in VIEW_FILES[: i + 1] for r in rows], schemas.VIEW)
+            changes = spark.createDataFrame([r for rows in CHANGE_FILES[: i + 1] for r in rows], schemas.PARTICIPANT_UPDATE)
+            want = report.backfill_report(views, people.participant_upsert(snapshot, changes), dt.datetime(2025, 3, 1)).drop("created")
+            got = read_report(spark, f"{base}/report").select(*want.columns)
+            assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+        assert query.lastProgress["batchId"] >= 2
+    finally:
+        query.stop()

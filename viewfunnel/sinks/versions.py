@@ -1,25 +1,30 @@
 """Partitioned tables that readers never see half-written.
 
-New rows go to a folder of their own beside the old ones.  A list then says
-which version of each partition is in force; readers follow the newest list,
-which appears as one file in one step.  A writer that stops at any point before
-that leaves the table as it was.  A table takes one writer at a time.
-
-Replaced versions stay on disk until the table's owner removes them.
+New rows go to a folder of their own beside the old ones.  A numbered list then
+names the folder of each partition in force.  It appears as one file in one step,
+and readers follow the newest.  A writer that stops at any point before that
+leaves the table as it was.  A table takes one writer at a time.
+
+Reading opens the newest list and the folders it names, so it costs the same
+however often the table was published.  Replaced folders stay on disk until
+the table's owner removes them.
 """
 
 from __future__ import annotations
 
 import uuid
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VERSION = T.StructField("version", T.StringType())
-NUMBER = T.StructField("number", T.LongType())
+FOLDER = T.StructField("folder", T.StringType())
+
+# Spark names the folder of an empty text like that of NULL, so an empty
+# partition value is stored as this instead.
+EMPTY = "\x01"
 
 
 def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -33,23 +38,37 @@ def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.hint("rebalance", *columns)
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if there is no such."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [status.getPath().getName() for status in store.listStatus(path)] if store.exists(path) else []
+
+
 def newest_list(spark: SparkSession, path: str, keys: list[T.StructField]) -> tuple[DataFrame | None, int]:
-    """The versions in force (``keys`` and ``version``) and the list's number;
-    None and 0 when nothing was published yet."""
-    try:
-        lists = spark.read.schema(T.StructType([*keys, VERSION, NUMBER])).parquet(f"{path}/versions")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None, 0
-    number = lists.agg(F.max("number")).first()[0]
-    return (None, 0) if number is None else (lists.where(F.col("number") == number).drop("number"), number)
-
-
-def same_partition(a: DataFrame, b: DataFrame, columns: list[str]):
+    """The partitions in force (``keys`` and ``folder``), and the greatest number a
+    list was begun under; None when nothing was published yet.
+
+    A list without its file was never finished and doesn't count.
+    """
+    numbers = sorted(int(name.partition("=")[2]) for name in file_names(spark, f"{path}/versions") if name.startswith("number="))
+    for number in reversed(numbers):
+        folder = f"{path}/versions/number={number}"
+        if any(name.endswith(".parquet") for name in file_names(spark, folder)):
+            return spark.read.schema(T.StructType([*keys, FOLDER])).parquet(folder), numbers[-1]
+    return None, numbers[-1] if numbers else 0
+
+
+def same_partition(a: DataFrame, b: DataFrame, columns: list[str]) -> Column:
     return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in columns])
 
 
+def swapped(rows: DataFrame, columns: list[str], old: str, new: str) -> DataFrame:
+    """``rows`` with ``new`` wherever a text column of ``columns`` holds ``old``."""
+    texts = [c for c in columns if rows.schema[c].dataType == T.StringType()]
+    return rows.withColumns({c: F.when(F.col(c) == old, new).otherwise(F.col(c)) for c in texts}) if texts else rows
+
+
 def publish(rows: DataFrame, path: str, partition_by: list[str], replaced: DataFrame | None = None) -> None:
     """Put ``rows`` in the place of the partitions listed in ``replaced``, or of
     the whole table when that is None.
@@ -60,24 +79,22 @@ def publish(rows: DataFrame, path: str, partition_by: list[str], replaced: DataF
     spark = rows.sparkSession
     keys = [T.StructField(c, rows.schema[c].dataType) for c in partition_by]
     held, number = newest_list(spark, path, keys)
-    version = uuid.uuid4().hex
-    folder = f"{path}/data/version={version}"
-    clustered(rows, partition_by).write.partitionBy(*partition_by).parquet(folder)
-    written = spark.read.schema(rows.schema).parquet(folder).select(*partition_by).distinct().withColumn("version", F.lit(version))
-    # A row without a version, so that the list of an emptied table exists too.
-    listed = written.unionByName(spark.createDataFrame([(None,) * len(keys) + ("",)], T.StructType([*keys, VERSION])))
+    version = f"{path}/data/version={uuid.uuid4().hex}"
+    clustered(swapped(rows, partition_by, "", EMPTY), partition_by).write.partitionBy(*partition_by).parquet(version)
+    written = spark.read.schema(rows.schema).parquet(version).select(*partition_by, "_metadata.file_path").distinct().collect()
+    # One row per partition: as many as the folders Spark itself lists.
+    folders = {(*row[:-1], unquote(row.file_path).rpartition("/")[0]) for row in written}
+    listed = swapped(spark.createDataFrame(sorted(folders, key=str), T.StructType([*keys, FOLDER])), partition_by, EMPTY, "")
     if held is not None and replaced is not None:
-        kept = held.where("version <> ''")
-        listed = listed.unionByName(kept.join(replaced, same_partition(kept, replaced, partition_by), "left_anti"))
+        listed = listed.unionByName(held.join(replaced, same_partition(held, replaced, partition_by), "left_anti"))
     listed.coalesce(1).write.parquet(f"{path}/versions/number={number + 1}")
 
 
 def read_published(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str]) -> DataFrame:
     """The rows in force; none when nothing was published yet."""
     held, _ = newest_list(spark, path, [schema[c] for c in partition_by])
-    versions = [] if held is None else [r.version for r in held.where("version <> ''").select("version").distinct().collect()]
-    if not versions:
+    folders = [] if held is None else [row.folder for row in held.select("folder").collect()]
+    if not folders:
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(T.StructType([*schema.fields, VERSION])).option("basePath", f"{path}/data")
-    rows = stored.parquet(*[f"{path}/data/version={v}" for v in versions])
-    return rows.join(held, same_partition(rows, held, [*partition_by, "version"]), "left_semi").select(*schema.names)
+    rows = spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*folders)
+    return swapped(rows.select(*schema.names), partition_by, EMPTY, "")

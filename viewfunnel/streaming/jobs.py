@@ -27,9 +27,9 @@ def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+def _start(stream: DataFrame, handler, checkpoint: str, name: str, available_now: bool, every: str = "1 minute") -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 
@@ -193,46 +193,45 @@ def incremental_report_refresh(
     view_store: str,
     state_path: str,
     report_path: str,
-    checkpoint_root: str,
+    checkpoint: str,
     available_now: bool = True,
-) -> list[StreamingQuery]:
+    every: str = "1 minute",
+) -> StreamingQuery:
     """Keep the report of every day current as views and changes stream in.
 
-    A view batch is stored, indexed by participant and day, and its tenant
-    days recomputed; a change batch is merged into the participant state and
-    every tenant day on which a changed participant has views, found in the
-    index, is recomputed.  Days are recomputed whole,
-    so late views and late changes simply land in their own days, and
-    repeated deliveries change nothing.  With ``available_now`` the view
-    stream is drained first, then the change stream.
+    Both feeds run in one stream, so that one writer publishes the report and
+    never from participants that another batch is about to change.  Each batch
+    stores its new views, indexes them by participant and day, and merges its
+    changes into the participant state.  The tenant days of its views, and all
+    on which a changed participant has views, are then recomputed whole and
+    published together.  Late views and late changes simply land in their own
+    days, and repeated deliveries or a batch run again change nothing.
+
+    With ``available_now`` the stream ends when everything that has arrived is
+    in the report; otherwise a batch starts ``every`` so often until the query
+    is stopped.
     """
     init_participant_state(participants, state_path)
-
     index_path = view_store.rstrip("/") + "_participant_days"
 
-    def on_views(batch: DataFrame, batch_id: int) -> None:
-        append_new_views(batch, view_store)
-        # Of the whole batch: a replayed one may have been stored but neither
-        # indexed nor reported.  Days indexed twice are read once.
-        index_participant_days(batch, index_path)
-        pairs = touched_pairs(batch).transform(materialize)
-        if pairs.limit(1).count():
-            _refresh_pairs(batch.sparkSession, pairs, view_store, state_path, report_path)
+    def feed(rows: DataFrame, name: str) -> DataFrame:
+        kinds = {"view": T.StructType(schemas.VIEW.fields), "change": schemas.PARTICIPANT_UPDATE}
+        own = F.struct(*[F.col(c) for c in kinds[name].names])
+        return rows.select(*[(own if kind == name else F.lit(None)).cast(of).alias(kind) for kind, of in kinds.items()])
 
-    def on_changes(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keys = apply_changes(batch, state_path)
-        pairs = days_of_participants(spark, keys, index_path).transform(materialize)
-        if pairs.limit(1).count():
+        new_views = batch.where("view IS NOT NULL").select("view.*")
+        append_new_views(new_views, view_store)
+        # Of the whole batch: one run again may have been stored but neither
+        # indexed nor reported.  Days indexed twice are read once.
+        index_participant_days(new_views, index_path)
+        keys = apply_changes(batch.where("change IS NOT NULL").select("change.*"), state_path)
+        pairs = touched_pairs(new_views).union(days_of_participants(spark, keys, index_path)).distinct().transform(materialize)
+        if not pairs.isEmpty():
             _refresh_pairs(spark, pairs, view_store, state_path, report_path)
 
-    started = []
-    q = _start(views, on_views, checkpoint_root + "/views", "report_views", available_now)
-    if available_now:
-        q.awaitTermination()
-    started.append(q)
-    q = _start(changes, on_changes, checkpoint_root + "/changes", "report_changes", available_now)
+    query = _start(feed(views, "view").union(feed(changes, "change")), handle, checkpoint, "report_refresh", available_now, every)
     if available_now:
-        q.awaitTermination()
-    started.append(q)
-    return started
+        query.awaitTermination()
+    return query
