@@ -72,6 +72,10 @@ JOBS = {
     "payment_reminder_list": batch.payment_reminder_list,
     "recurring_supporter_movement": batch.recurring_supporter_movement,
     "view_step_funnel": batch.view_step_funnel,
+    "payment_survival": batch.payment_survival,
+    "erase_deleted_participants": batch.erase_deleted_participants,
+    "period_unique_leads": batch.period_unique_leads,
+    "campaign_odd_days": batch.campaign_odd_days,
     "report_dedup_latest": lambda spark, root: published.report_dedup_latest(read_table(spark, root, "dashboard_report")),
 }
 

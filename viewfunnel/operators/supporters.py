@@ -77,6 +77,43 @@ def payment_lead_time(views: DataFrame, participants: DataFrame, changes: DataFr
     )
 
 
+def payment_survival(views: DataFrame, participants: DataFrame, changes: DataFrame) -> DataFrame:
+    """What share of a campaign's visitors have paid after so many days, by the
+    Kaplan-Meier estimate.
+
+    A person starts at their first view of the campaign and pays at the first
+    change to ``PAID``.  Who hasn't paid is watched until they are deleted or the
+    change feed ends, and counts among those at risk until then.  People who had
+    paid in the snapshot, or whose end comes before their start, are left out.
+    Both feeds shrink to a row per person before they meet.
+    """
+    until = changes.agg(F.max("changed_at").alias("until")).first()["until"]
+    events = participant_events(participants, changes, ["status"])
+    image, paid, changed_at = F.col("op") != "delete", F.col("status") == "PAID", F.col("at.changed_at")
+    people = events.groupBy(*KEY).agg(
+        F.bool_or(image).alias("known"),
+        F.bool_or((F.col("op") == "snapshot") & F.coalesce(paid, F.lit(False))).alias("before"),
+        F.min(F.when(image & paid, changed_at)).alias("paid_at"),
+        F.max(F.struct("at", "op")).alias("last"),
+    )
+    gone = F.when(F.col("last.op") == "delete", F.col("last.at.changed_at")).otherwise(F.lit(until).cast("timestamp_ntz"))
+    watched = people.where("known AND NOT before").select(
+        "tenant", F.col("id").alias("participant_id"), F.col("paid_at").isNotNull().alias("paid"), F.coalesce("paid_at", gone).alias("end")
+    )
+    seen = views.where(F.col("created").isNotNull() & F.col("campaign_id").isNotNull() & F.col("participant_id").isNotNull())
+    starts = seen.groupBy("tenant", "campaign_id", "participant_id").agg(F.min("created").alias("start"))
+    timed = starts.join(watched, ["tenant", "participant_id"]).where("end >= start")
+    days = timed.groupBy("tenant", "campaign_id", F.timestamp_diff("DAY", "start", "end").cast("int").alias("days")).agg(
+        F.count(F.lit(1)).alias("ended"), F.count_if("paid").alias("payers")
+    )
+    # One row per campaign and day count from here on.
+    campaign = Window.partitionBy("tenant", "campaign_id")
+    at_risk = F.sum("ended").over(campaign.orderBy(F.desc("days")))
+    risky = days.withColumn("at_risk", at_risk).where("payers > 0")
+    unpaid = F.product(1 - F.col("payers") / F.col("at_risk")).over(campaign.orderBy("days"))
+    return risky.select("tenant", "campaign_id", "days", "at_risk", "payers", (1 - unpaid).alias("share_paid"))
+
+
 def dialled_number(telephone: Column) -> Column:
     """A phone number without separators and in its domestic form; NULL when
     the text holds no digit."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from viewfunnel.functions import formatting as fmt
 from viewfunnel.functions import segments
 from viewfunnel.functions.json_parts import json_parts
-from viewfunnel.operators import analysis, joins, metrics, published, report, supporters, totals, windows
+from viewfunnel.operators import analysis, erasure, joins, metrics, periods, published, report, supporters, totals, windows
 from viewfunnel.operators import participants as people
 from viewfunnel.plans import refresh
 from viewfunnel.session import materialize, work_path
@@ -400,3 +400,39 @@ def recurring_supporter_movement(spark: SparkSession, root: str) -> DataFrame:
 def view_step_funnel(spark: SparkSession, root: str) -> DataFrame:
     """How far the visitors of each campaign link get towards the checkout."""
     return supporters.view_step_funnel(_views(spark, root), read_table(spark, root, "view_step"))
+
+
+def payment_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each campaign's visitors who have paid after so many days."""
+    return supporters.payment_survival(_views(spark, root), _participants(spark, root), _changes(spark, root))
+
+
+def report_as_published(spark: SparkSession, root: str) -> DataFrame:
+    """Whether participants or report rules changed since a row was published."""
+    return published.report_as_published(
+        _views(spark, root), _participants(spark, root), _changes(spark, root), read_table(spark, root, "dashboard_report")
+    )
+
+
+def erase_deleted_participants(spark: SparkSession, root: str) -> DataFrame:
+    """Write the views, participants and changes without deleted people.
+
+    The clean tables go to a new folder under the session's checkpoint folder,
+    under their own names; what changed in each is returned.
+    """
+    folder = work_path(spark, "erased")
+    return erasure.erase_deleted_participants(_views(spark, root), _participants(spark, root), _changes(spark, root), folder)
+
+
+def period_unique_leads(spark: SparkSession, root: str) -> DataFrame:
+    """Different leads and payers per campaign over a day, a week and four weeks.
+
+    The daily table that any period follows from is written first.
+    """
+    people = periods.daily_people(_all_days(spark, root), _participants(spark, root))
+    return periods.period_unique_leads(write_table(people, work_path(spark, "daily_people")))
+
+
+def campaign_odd_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days with unusually many or few views, leads or payers of a campaign."""
+    return periods.campaign_odd_days(campaign_totals(spark, root).transform(materialize))
