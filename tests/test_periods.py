@@ -2,11 +2,15 @@
 
 import datetime as dt
 import os
+from collections import defaultdict
 from decimal import Decimal
 
+import numpy as np
+
 from viewfunnel import schemas
-from viewfunnel.operators import erasure, periods, published, report, supporters
+from viewfunnel.operators import analysis, erasure, periods, published, report, supporters
 from viewfunnel.operators import participants as people
+from viewfunnel.plans import batch
 from viewfunnel.sources.tables import read_table
 
 from golden import TENANT, frames, ts
@@ -117,3 +121,54 @@ def test_each_published_day_equals_a_report_of_its_time(spark, data_dir):
         want = report.campaign_report(upto, people.participants_as_of(participants, changes, as_of), day, as_of).collect()
         found = {(r.campaign_id, r.link): tuple(r[c] for c in published.COMPARED) for r in rows if (r.tenant, r.report_day) == (tenant, day)}
         assert found == {(r.campaign_id, r.link): tuple(r[c] for c in published.COMPARED) for r in want}
+
+
+def test_entries_of_one_supporter_merge(spark):
+    # Made-up people: 1, 2 and 3 are linked by a phone and then an email.
+    def person(number, created, name, email, phone, status=None, amount=None, recurring=None):
+        return (TENANT, number, created and ts(created), name, email, phone, status, recurring, None, None, None, amount and Decimal(amount), None, None)
+
+    rows = [
+        person(1, "2025-01-03", " Ann ", None, "+46 701", "PAID", "10.00"),
+        person(2, "2025-01-01", "A.", " Ann@x.se", "07-01", "PAID", None, "ACTIVE"),
+        person(3, None, "Anna", "ann@X.SE ", None, "PAID", "5.50"),
+        person(4, "2025-01-01", "", "no address", "none"),
+        person(5, "2025-01-01", None, "no address", "none", "paid", "7.00", "ACTIVE"),
+    ]
+    known = supporters.supporters_of_participants(spark.createDataFrame(rows, schemas.PARTICIPANT))
+    found = {r.supporter_id: tuple(r)[2:] for r in supporters.supporter_master(known).collect()}
+    assert found == {
+        1: (3, "Ann", "ann@x.se", "0701", 2 + 1, Decimal("15.50"), True),
+        4: (1, None, None, None, 0, Decimal("0.00"), False),
+        5: (1, None, None, None, 0, Decimal("0.00"), True),
+    }
+
+
+def test_every_current_participant_has_one_supporter(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    found = batch.supporter_master(spark, root).collect()
+    assert sum(r.participants for r in found) == batch.participant_upsert(spark, root).count()
+    assert len({(r.tenant, r.supporter_id) for r in found}) == len(found)
+
+
+def test_intervals_match_repeated_draws(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    views, participants = read_table(spark, root, "campaign_view"), read_table(spark, root, "participant")
+    leads = {(r.tenant, r.id) for r in participants.collect() if (r.telephone, r.name, r.email) != (None, None, None)}
+    everyone = {(r.tenant, r.id) for r in participants.select("tenant", "id").collect()}
+    own = defaultdict(lambda: defaultdict(int))
+    for r in views.where("campaign_id IS NOT NULL AND created IS NOT NULL AND date_format(created, 'HH:mm:ss') < '23:59:59'").distinct().collect():
+        person = (r.tenant, r.participant_id)
+        own[r.tenant, r.campaign_id, r.view_r][person if person in everyone else r.view_id] += 1
+    chance, compared = np.random.default_rng(1), 0
+    for row in analysis.conversion_rate_intervals(views, participants).collect():
+        people = own.pop(tuple(row)[:3])
+        counts = np.array(list(people.values()))
+        lead = np.array([person in leads for person in people])
+        assert (row.views, row.leads) == (counts.sum(), lead.sum()) and 0 <= row.lower <= row.upper <= 100
+        if min(lead.sum(), (~lead).sum()) >= 30 and compared < 40:
+            compared += 1
+            drawn = chance.integers(0, len(people), (3000, len(people)))
+            low, high = np.quantile(100 * lead[drawn].sum(1) / counts[drawn].sum(1), [0.025, 0.975])
+            assert max(abs(row.lower - low), abs(row.upper - high)) <= (high - low) / 8
+    assert not own and compared >= 5

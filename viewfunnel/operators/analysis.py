@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewfunnel.functions.folding import fold_link
-from viewfunnel.operators import metrics
+from viewfunnel.operators import metrics, windows
 from viewfunnel.sources.tables import distinct_changes, distinct_participants, distinct_views
 from viewfunnel.session import materialize
 
@@ -379,3 +379,47 @@ def tenant_source_health(views: DataFrame, participants: DataFrame, changes: Dat
         F.sum("dangling_rows").alias("dangling_rows"),
         F.max("newest_at").alias("newest_at"),
     )
+
+
+# How many standard deviations hold 95% of a normal distribution.
+NORMAL_95 = 1.959964
+
+
+def conversion_rate_intervals(views: DataFrame, participants: DataFrame) -> DataFrame:
+    """Each campaign link's leads per hundred views, with a 95% interval.
+
+    The interval is where the rate falls if as many people are drawn again with
+    replacement, each with all their views.  A rate ``r`` is its quantile where
+    the sum of ``lead - r * views`` over the people drawn is zero that often.
+    That sum is normal for all but small groups, so both limits are the roots of
+    a quadratic whose terms are sums over people: one pass instead of repeated
+    draws.  A link with too few people for that gets limits within 0 and 100.
+    """
+    known = windows.with_report_day(views.where(F.col("campaign_id").isNotNull()))
+    link = ["tenant", "campaign_id", "link"]
+    groups = metrics.joined_groups(known, participants, ["is_lead"], []).select(*link, "p_id", "n", "is_lead")
+    seen = groups.where("p_id IS NOT NULL").groupBy(*link, "p_id").agg(F.sum("n").alias("n"), F.bool_or("is_lead").alias("lead"))
+    # Each view without a participant is a person with one view.
+    alone = groups.where("p_id IS NULL").select(*link, "n", F.lit(0.0).alias("lead"), F.lit(1.0).alias("own"), F.col("n").alias("people"))
+    people = seen.select(*link, "n", F.col("lead").cast("double"), F.col("n").cast("double").alias("own"), F.lit(1).cast("long").alias("people"))
+
+    def total(value: Column) -> Column:
+        return F.sum(value * F.col("people"))
+
+    lead, own = F.col("lead"), F.col("own")
+    sums = people.unionByName(alone).groupBy(*link).agg(
+        F.sum("n").alias("views"), F.sum("lead").cast("long").alias("leads"), F.sum("people").alias("people"),
+        total(lead * own).alias("both"), total(own * own).alias("squares"),
+    )
+    spread = F.lit(NORMAL_95**2)
+    weight = 1 + spread / F.col("people")
+    a = weight * F.col("views") * F.col("views") - spread * F.col("squares")
+    b = weight * F.col("leads") * F.col("views") - spread * F.col("both")
+    c = weight * F.col("leads") * F.col("leads") - spread * F.col("leads")
+    root = F.sqrt(F.greatest(b * b - a * c, F.lit(0.0)))
+
+    def limit(value: Column, otherwise: float) -> Column:
+        return F.when(a > 0, F.least(F.greatest(100 * value / a, F.lit(0.0)), F.lit(100.0))).otherwise(otherwise)
+
+    rate = 100.0 * F.col("leads") / F.col("views")
+    return sums.select(*link, "views", "leads", rate.alias("rate"), limit(b - root, 0.0).alias("lower"), limit(b + root, 100.0).alias("upper"))

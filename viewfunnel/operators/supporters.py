@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewfunnel.operators.participants import linked_by_contacts
 from viewfunnel.sources.tables import distinct_views
 
 KEY = ["tenant", "id"]
@@ -150,6 +151,43 @@ def payment_reminder_list(views: DataFrame, participants: DataFrame, changes: Da
     )
 
 
+def supporters_of_participants(current: DataFrame) -> DataFrame:
+    """The ``current`` participants with ``supporter_id``, and their phone and
+    email in one spelling.
+
+    Participants with the same phone or email are one supporter, known by their
+    smallest id.
+    """
+    address = F.lower(F.trim("email"))
+    people = current.withColumns({"phone": dialled_number(F.col("telephone")), "email": F.when(address.contains("@"), address)})
+    labels = linked_by_contacts(people, ["phone", "email"])
+    return people.join(labels, KEY).withColumnRenamed("label", "supporter_id")
+
+
+def supporter_master(people: DataFrame) -> DataFrame:
+    """One record per supporter of ``supporters_of_participants``.
+
+    Name, email and phone each come from the newest participant who has one
+    (unknown times are oldest, ties go to the greatest id).
+    """
+
+    def newest(column: str, value: Column) -> Column:
+        return F.max(F.when(value.isNotNull(), F.struct("created", "id", value.alias("value"))))["value"].alias(column)
+
+    name, paid = F.trim("name"), F.col("status") == "PAID"
+    money = F.coalesce(F.sum(F.when(paid, F.col("amount"))), F.lit(0)).cast("decimal(22,2)")
+    recurring = F.coalesce(F.col("custom_text4") == "ACTIVE", F.lit(False)) & F.col("telephone").isNotNull()
+    return people.groupBy("tenant", "supporter_id").agg(
+        F.count(F.lit(1)).alias("participants"),
+        newest("name", F.when(name != "", name)),
+        newest("email", F.col("email")),
+        newest("phone", F.col("phone")),
+        F.count_if(paid).alias("payments"),
+        money.alias("money"),
+        F.bool_or(recurring).alias("recurring"),
+    )
+
+
 def recurring_supporter_movement(participants: DataFrame, changes: DataFrame) -> DataFrame:
     """Recurring supporters per tenant and day of change: how many there were,
     joined, left, and were there at its end.

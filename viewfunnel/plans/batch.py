@@ -436,3 +436,21 @@ def period_unique_leads(spark: SparkSession, root: str) -> DataFrame:
 def campaign_odd_days(spark: SparkSession, root: str) -> DataFrame:
     """Days with unusually many or few views, leads or payers of a campaign."""
     return periods.campaign_odd_days(campaign_totals(spark, root).transform(materialize))
+
+
+def supporter_master(spark: SparkSession, root: str) -> DataFrame:
+    """One record per supporter, merged from their participant entries.
+
+    Besides the supporters, a table that names every current participant's
+    supporter is written, to a new folder under the session's checkpoint folder.
+    """
+    current = people.participant_upsert(_participants(spark, root), _changes(spark, root)).transform(materialize)
+    known = supporters.supporters_of_participants(current).transform(materialize)
+    out = work_path(spark, "supporters")
+    write_table(known.select("tenant", "id", "supporter_id"), f"{out}/participants")
+    return write_table(supporters.supporter_master(known), f"{out}/supporters")
+
+
+def conversion_rate_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Each campaign link's conversion rate with a 95% interval."""
+    return analysis.conversion_rate_intervals(_views(spark, root), _participants(spark, root))
