@@ -4,6 +4,7 @@ and the incrementally refreshed report."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,22 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str, available_now
     return writer.start()
 
 
+def joined_feeds(**feeds: DataFrame) -> DataFrame:
+    """Several streams as one: each row holds a row of one feed, as a struct under
+    the feed's name, and NULL for the others."""
+
+    def part(name: str) -> DataFrame:
+        own = F.struct(*feeds[name].columns)
+        return feeds[name].select(*[(own if kind == name else F.lit(None)).cast(rows.schema).alias(kind) for kind, rows in feeds.items()])
+
+    return reduce(DataFrame.union, map(part, feeds))
+
+
+def rows_of(batch: DataFrame, feed: str) -> DataFrame:
+    """The rows that one feed has in a batch of ``joined_feeds``."""
+    return batch.where(F.col(feed).isNotNull()).select(f"{feed}.*")
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
         clustered(df, partition_by)
@@ -214,24 +231,19 @@ def incremental_report_refresh(
     init_participant_state(participants, state_path)
     index_path = view_store.rstrip("/") + "_participant_days"
 
-    def feed(rows: DataFrame, name: str) -> DataFrame:
-        kinds = {"view": T.StructType(schemas.VIEW.fields), "change": schemas.PARTICIPANT_UPDATE}
-        own = F.struct(*[F.col(c) for c in kinds[name].names])
-        return rows.select(*[(own if kind == name else F.lit(None)).cast(of).alias(kind) for kind, of in kinds.items()])
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new_views = batch.where("view IS NOT NULL").select("view.*")
+        new_views = rows_of(batch, "view")
         append_new_views(new_views, view_store)
         # Of the whole batch: one run again may have been stored but neither
         # indexed nor reported.  Days indexed twice are read once.
         index_participant_days(new_views, index_path)
-        keys = apply_changes(batch.where("change IS NOT NULL").select("change.*"), state_path)
+        keys = apply_changes(rows_of(batch, "change"), state_path)
         pairs = touched_pairs(new_views).union(days_of_participants(spark, keys, index_path)).distinct().transform(materialize)
         if not pairs.isEmpty():
             _refresh_pairs(spark, pairs, view_store, state_path, report_path)
 
-    query = _start(feed(views, "view").union(feed(changes, "change")), handle, checkpoint, "report_refresh", available_now, every)
+    query = _start(joined_feeds(view=views, change=changes), handle, checkpoint, "report_refresh", available_now, every)
     if available_now:
         query.awaitTermination()
     return query
