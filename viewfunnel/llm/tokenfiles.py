@@ -35,25 +35,33 @@ from viewfunnel.session import materialize, share_package
 TRAILER = "<QQB"
 INDEX = np.dtype([("doc_id", "<i8"), ("known", "u1"), ("end", "<u8"), ("tokens", "<u8")])
 
-# The dictionary is trained on so many short documents at most, picked by the
-# hash of their text from the whole table.
+# The dictionary is trained on so many short documents at most, picked by a
+# hash from the whole table.
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 4000
 DICTIONARY_BYTES = 64 * 1024
 
+# Bytes of a token file read at once when all its documents are wanted.
+BLOCK = 1 << 20
+
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
-def train_dictionary(docs: DataFrame, tokenizer: str, width: int, text: str = "text") -> bytes:
+def train_dictionary(docs: DataFrame, tokenizer: str, width: int, doc_id: str = "doc_id", text: str = "text") -> bytes:
     """A dictionary for serialised id arrays; empty when there is no text.
 
-    Too few samples to train on are used as they are: any bytes can serve
+    Of all short documents the share is drawn, by a hash of id and text, that
+    gives twice the sample on average, so tasks send no more texts the more there
+    are.  Too few samples to train on are used as they are: any bytes can serve
     as a dictionary.
     """
-    short = docs.select(F.col(f"`{text}`").alias("text")).where(F.length("text").between(1, SAMPLE_CHARS))
-    rows = short.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS).collect()
+    short = docs.select(F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`")).alias("draw"), F.col(f"`{text}`").alias("text"))
+    short = short.where(F.length("text").between(1, SAMPLE_CHARS))
+    share = min(1.0, 2 * SAMPLE_DOCUMENTS / max(short.count(), 1))
+    drawn = short.where(F.pmod("draw", F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = drawn.orderBy("draw", "text").limit(SAMPLE_DOCUMENTS).collect()
     encoder = shared_encoder(tokenizer)
     samples = [serialised(encoder.encode(row.text), width) for row in rows]
     try:
@@ -89,6 +97,19 @@ class TokenFile:
     def __len__(self) -> int:
         return len(self.index)
 
+    def __iter__(self) -> Iterator[np.ndarray]:
+        """The ids of all documents in order, read a block at a time."""
+        first, ends = 0, self.index["end"].astype("i8")
+        while first < len(self):
+            start = int(ends[first - 1]) if first else 32
+            last = max(first + 1, int(np.searchsorted(ends, start + BLOCK, "right")))
+            self.file.seek(start)
+            block, offset = memoryview(self.file.read(int(ends[last - 1]) - start)), start
+            for end in ends[first:last].tolist():
+                yield np.frombuffer(self.reader.decompress(block[start - offset : end - offset]), f"<u{self.width}").astype("<u4")
+                start = end
+            first = last
+
     def ids(self, i: int) -> np.ndarray:
         """The ids of the file's ``i``-th document, its end id included."""
         start = int(self.index["end"][i - 1]) if i else 32
@@ -122,7 +143,7 @@ def write_token_files(
     spark = docs.sparkSession
     share_package(spark)
     width = 2 if shared_encoder(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else 4
-    dictionary = train_dictionary(docs, tokenizer, width, text)
+    dictionary = train_dictionary(docs, tokenizer, width, doc_id, text)
     files, path = open_folder(folder)
     files.create_dir(path, recursive=True)
     with files.open_output_stream(f"{path}/dictionary") as out:
@@ -184,7 +205,7 @@ def read_token_files(spark: SparkSession, folder: str, files: DataFrame, diction
                         "doc_id": pa.array(held.index["doc_id"], mask=held.index["known"] == 0),
                         "start": start + np.cumsum(tokens) - tokens,
                         "n_tokens": tokens,
-                        "ids_crc32": np.array([zlib.crc32(held.ids(i).tobytes()) for i in range(len(held))], "i8"),
+                        "ids_crc32": np.array([zlib.crc32(ids.tobytes()) for ids in held], "i8"),
                     }
                 )
 

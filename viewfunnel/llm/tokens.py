@@ -19,7 +19,7 @@ SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 RARE_SPACE = re.compile(r"[^\S \n]")
 
 # Words a task remembers: the recent ones and as many from before them.
-REMEMBERED = 250_000
+REMEMBERED = 800_000
 LONGEST = 40
 
 
