@@ -203,6 +203,12 @@ def test_a_mix_meets_its_targets(docs, corpus):
     assert {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == again
 
 
+def test_a_mix_keeps_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(i, "a b c " * (i % 5 + 1), "xy"[i % 2], 7, 8, 9) for i in range(60)], "doc_id long, text string, source string, target int, base int, _size int")
+    found = mixing.mix(rows).distinct()
+    assert found.columns == rows.columns and found.subtract(rows).isEmpty() and not found.isEmpty()
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_by_words_equals_encoding_whole_texts(name, corpus):
     encoder, chance = TextEncoder(tokenizer(name)), random.Random(1)

@@ -211,3 +211,19 @@ def archived_records(files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     return files.repartition(max(1, files.count())).mapInArrow(read, WARC_COLUMNS)
+
+
+def records_with_originals(files: DataFrame, field: str) -> DataFrame:
+    """The records of the listed WARC files by what their HTTP header says in
+    ``field``: ``value, payload_bytes, payload_digest, record_type, original``.
+
+    ``original`` is the value of the record that a revisit refers to, NULL for
+    others.  A record without the field has an empty value.
+    """
+    value = F.regexp_extract("http_header", rf"(?im)^{field}:[ \t]*([^\r\n]*)", 1)
+    records = archived_records(files).withColumn("value", value).drop("http_header").transform(materialize)
+    # Only records that are referred to are looked up, and only by revisits.
+    stored = records.where("record_type <> 'revisit'").select(F.col("record_id").alias("refers_to"), F.col("value").alias("original"))
+    columns = ["value", "payload_bytes", "payload_digest", "record_type"]
+    revisits = records.where("record_type = 'revisit'").join(stored, "refers_to", "left").select(*columns, "original")
+    return records.where("record_type <> 'revisit'").select(*columns, F.lit(None).cast("string").alias("original")).union(revisits)

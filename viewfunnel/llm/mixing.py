@@ -215,9 +215,14 @@ def mixed_words(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
 def mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """``docs`` mixed to the target weights: a row for each copy taken.
 
-    Rows keep all their columns; a document taken 0 times goes.
+    Rows keep all their columns, whatever their names; a document taken 0 times
+    goes.
     """
-    sized = document_sizes(docs, doc_id, source, text)
+    # Inside a struct the documents' columns can't clash with those of the plan.
+    own = [F.col(f"`{c}`") for c in docs.columns]
+    named = {"_id": doc_id, "_name": source, "_body": text}
+    held = docs.select(F.struct(*own).alias("_document"), *[F.col(f"`{c}`").alias(name) for name, c in named.items()])
+    sized = document_sizes(held, "_id", "_name", "_body").drop(*named)
     plan = plan_mix(sized.select("_source", "_size", "_draw").transform(materialize))
     counted = sized.join(plan, ["_source", "_size"]).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies_taken())))
-    return counted.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return counted.select("_document.*")
