@@ -357,3 +357,28 @@ def test_one_row_of_near_copies_stays_and_all_without_an_id(spark):
     assert found.columns == docs.columns
     due = [(2, text, "x"), (4, "another text", "y"), (5, None, "y"), (None, text, "x"), (None, text, "x"), (None, None, None)]
     assert Counter(map(tuple, found.collect())) == Counter(due)
+
+
+def test_the_pipeline_ends_in_readable_sequences(spark, tmp_path):
+    chance = random.Random(8)
+
+    def text() -> str:
+        """Made-up words of letters, with enough common ones to pass for prose."""
+        return " ".join("".join(chance.choice("abcdefghij") for _ in range(5)) + " the" * (i % 2) for i in range(90))
+
+    texts = [text() for _ in range(30)]
+    rows = [(i, t, "en", "xyz"[i % 3], len(t or "")) for i, t in enumerate([*texts, texts[0], "too short", None])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    encoder, seen = TextEncoder(tokenizer("word_bpe_49k.json")), set()
+    for row in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        ids = np.frombuffer(row.ids, "<u4")
+        assert len(ids) == row.length == sum(d.length for d in row.documents) <= 4096
+        for part in row.documents:
+            own = ids[part.offset : part.offset + part.length].tolist()
+            assert own.pop() == 1
+            # The vocabulary marks the end of a word.
+            spelled = "".join(map(encoder.tokenizer.id_to_token, own)).replace("</w>", " ")
+            assert spelled.strip() == texts[part.doc_id]
+            seen.add(part.doc_id)
+    # The mix may leave some out, but every source is there.
+    assert seen and {i % 3 for i in seen} == {0, 1, 2} and max(seen) < 30

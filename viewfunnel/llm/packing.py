@@ -29,9 +29,10 @@ PIECES_PER_TASK = 100_000
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, doc_id: str = "doc_id", text: str = "text", with_ids: bool = False
 ) -> DataFrame:
-    """Documents as pieces: ``doc_id, piece, start, length, ids_crc32``.
+    """Documents as pieces: ``doc_id, piece, start, length, ids_crc32`` and, if asked
+    for ``with_ids``, the ``ids`` themselves.
 
     A document is its text's ids and then ``end_id``; a NULL text counts as
     empty.  Only a document longer than ``capacity`` is cut, into full pieces
@@ -44,7 +45,7 @@ def token_pieces(
     share_package(spark)
     shared = spark.sparkContext.broadcast(tokenizer)
     end = int(end_id).to_bytes(4, "little")
-    fields = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    fields = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared.value)
@@ -54,13 +55,14 @@ def token_pieces(
                 ids = encoder.encode(body.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((number, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], fields)
+                    rows.append((number, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            columns = list(zip(*rows, strict=True)) or [()] * 6
+            arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays[: len(fields)], fields)
 
     rows = docs.select(F.col(f"`{doc_id}`").cast("long"), F.col(f"`{text}`"))
-    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids)
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
@@ -155,3 +157,26 @@ def pack(pieces: DataFrame, capacity: int = 4096, length: str = "length", per_ta
         if tasks == 1:
             return reduce(DataFrame.unionByName, closed)
         left = done.where("_open").select(*kept.columns)
+
+
+def packed_sequences(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` as training sequences: ``sequence_id, length, ids, documents``.
+
+    ``ids`` are little-endian unsigned 32-bit integers.  ``documents`` tells whose
+    they are, in order: ``offset, doc_id, piece, length``.  Sequences are packed
+    from the lengths alone, and ids are shuffled once, to their sequence.
+    Repeated rows stand in the sequences as often as they are given, and an
+    empty table gives an empty one.
+    """
+    cut = token_pieces(docs, tokenizer, end_id, capacity, doc_id, text, with_ids=True)
+    pieces = cut.withColumn("row", F.monotonically_increasing_id()).transform(materialize)
+    placed = pack(pieces.select("row", "length"), capacity).select("row", "sequence_id", "offset")
+    own = F.struct("offset", "doc_id", "piece", "length", "ids")
+    gathered = pieces.join(placed, "row").groupBy("sequence_id").agg(F.array_sort(F.collect_list(own)).alias("parts"))
+    joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
+    return gathered.select(
+        "sequence_id",
+        (F.length(joined) / 4).cast("int").alias("length"),
+        joined.alias("ids"),
+        F.transform("parts", lambda part: part.dropFields("ids")).alias("documents"),
+    )
