@@ -13,6 +13,7 @@ the table's owner removes them.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from functools import reduce
 from urllib.parse import unquote
 
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-FOLDER = T.StructField("folder", T.StringType())
+# Where a partition lies, and how many its version wrote.
+PLACE = [T.StructField("folder", T.StringType()), T.StructField("beside", T.LongType())]
 
 # Spark names the folder of an empty text like that of NULL, so an empty
 # partition value is stored as this instead.
@@ -46,7 +48,7 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def newest_list(spark: SparkSession, path: str, keys: list[T.StructField]) -> tuple[DataFrame | None, int]:
-    """The partitions in force (``keys`` and ``folder``), and the greatest number a
+    """The partitions in force (``keys`` and ``PLACE``), and the greatest number a
     list was begun under; None when nothing was published yet.
 
     A list without its file was never finished and doesn't count.
@@ -55,7 +57,7 @@ def newest_list(spark: SparkSession, path: str, keys: list[T.StructField]) -> tu
     for number in reversed(numbers):
         folder = f"{path}/versions/number={number}"
         if any(name.endswith(".parquet") for name in file_names(spark, folder)):
-            return spark.read.schema(T.StructType([*keys, FOLDER])).parquet(folder), numbers[-1]
+            return spark.read.schema(T.StructType([*keys, *PLACE])).parquet(folder), numbers[-1]
     return None, numbers[-1] if numbers else 0
 
 
@@ -84,7 +86,8 @@ def publish(rows: DataFrame, path: str, partition_by: list[str], replaced: DataF
     written = spark.read.schema(rows.schema).parquet(version).select(*partition_by, "_metadata.file_path").distinct().collect()
     # One row per partition: as many as the folders Spark itself lists.
     folders = {(*row[:-1], unquote(row.file_path).rpartition("/")[0]) for row in written}
-    listed = swapped(spark.createDataFrame(sorted(folders, key=str), T.StructType([*keys, FOLDER])), partition_by, EMPTY, "")
+    rows_listed = [(*folder, len(folders)) for folder in sorted(folders, key=str)]
+    listed = swapped(spark.createDataFrame(rows_listed, T.StructType([*keys, *PLACE])), partition_by, EMPTY, "")
     if held is not None and replaced is not None:
         listed = listed.unionByName(held.join(replaced, same_partition(held, replaced, partition_by), "left_anti"))
     listed.coalesce(1).write.parquet(f"{path}/versions/number={number + 1}")
@@ -93,8 +96,12 @@ def publish(rows: DataFrame, path: str, partition_by: list[str], replaced: DataF
 def read_published(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str]) -> DataFrame:
     """The rows in force; none when nothing was published yet."""
     held, _ = newest_list(spark, path, [schema[c] for c in partition_by])
-    folders = [] if held is None else [row.folder for row in held.select("folder").collect()]
-    if not folders:
+    if held is None or not (places := held.select("folder", "beside").collect()):
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*folders)
+    # A version of which every partition is in force is opened as one folder.
+    version_of = {row.folder: row.folder.rsplit("/", len(partition_by))[0] for row in places}
+    in_force = Counter(version_of.values())
+    whole = {version_of[row.folder] for row in places if in_force[version_of[row.folder]] == row.beside}
+    parts = [folder for folder, version in version_of.items() if version not in whole]
+    rows = spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*whole, *parts)
     return swapped(rows.select(*schema.names), partition_by, EMPTY, "")
