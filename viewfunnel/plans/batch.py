@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from viewfunnel.functions import formatting as fmt
 from viewfunnel.functions import segments
 from viewfunnel.functions.json_parts import json_parts
-from viewfunnel.operators import analysis, erasure, joins, metrics, periods, published, report, supporters, totals, windows
+from viewfunnel.operators import analysis, erasure, joins, metrics, paths, periods, published, report, supporters, totals, windows
 from viewfunnel.operators import participants as people
 from viewfunnel.plans import refresh
 from viewfunnel.session import materialize, work_path
@@ -454,3 +454,13 @@ def supporter_master(spark: SparkSession, root: str) -> DataFrame:
 def conversion_rate_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Each campaign link's conversion rate with a 95% interval."""
     return analysis.conversion_rate_intervals(_views(spark, root), _participants(spark, root))
+
+
+def link_removal_effect(spark: SparkSession, root: str) -> DataFrame:
+    """What share of a campaign's payers would be lost without each link."""
+    return paths.link_removal_effect(_views(spark, root), _participants(spark, root))
+
+
+def frequent_view_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Step sequences that many views share, and how many of these paid."""
+    return paths.frequent_view_paths(_views(spark, root), read_table(spark, root, "view_step"), _participants(spark, root))
