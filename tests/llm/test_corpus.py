@@ -299,6 +299,32 @@ def test_shards_keep_copies_together_when_every_document_has_one(spark):
     assert sum(len(shards) > 1 for shards in homes.values()) < 40
 
 
+def test_propagation_gathers_linked_documents(spark):
+    """Communities of 20 documents, linked in pairs within, more than between."""
+    rng = random.Random(1)
+    pairs = []
+    for i in range(2000):
+        inside = [i // 20 * 20 + rng.randrange(20) for _ in range(5)]
+        pairs += [(i, other) for other in [*inside, *([rng.randrange(2000)] if i % 4 == 0 else [])] if other != i]
+    links = spark.createDataFrame([(doc, f"{a} {b}") for a, b in pairs for doc in (a, b)] + [(None, "x"), (5000, "1 2"), (3, None)], "doc_id long, link string")
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+
+    def cut(rounds):
+        found = {r.doc_id: r.shard for r in sharding.shard_documents(docs, 8, links=links, rounds=rounds).collect()}
+        assert sorted(Counter(found.values()).values()) == [250] * 8 and len(found) == 2000
+        return sum(found[a] != found[b] for a, b in pairs)
+
+    before, after = cut(0), cut(12)
+    assert before > 0.8 * len(pairs) and after < 0.5 * before, (before, after, len(pairs))
+
+
+def test_group_larger_than_a_shard_fills_few(spark):
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "same").otherwise(F.col("id").cast("string")).alias("text"))
+    found = sharding.shard_documents(rows, shards=40).where("text_crc32 = crc32('same')").groupBy("shard").count().collect()
+    # 1334 copies need 14 shards of 100 places.
+    assert sum(r["count"] for r in found) == 1334 and len(found) <= 20
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
     due = {
