@@ -325,6 +325,17 @@ def test_group_larger_than_a_shard_fills_few(spark):
     assert sum(r["count"] for r in found) == 1334 and len(found) <= 20
 
 
+def test_shards_of_empty_and_odd_tables(spark):
+    schema = "doc_id long, text string, label int, unit string"
+    assert sharding.shard_documents(spark.createDataFrame([], schema)).collect() == []
+    rows = [(1, None, 3, "x"), (1, None, 3, "x"), (None, "a", 1, "y"), (None, "a", 1, "z"), (2, "", 0, "q")]
+    links = spark.createDataFrame([(1, "k"), (None, "k"), (2, "k")], "doc_id long, link string")
+    for given in (None, links):
+        found = sharding.shard_documents(spark.createDataFrame(rows, schema), 3, links=given).collect()
+        assert Counter(r.doc_id for r in found) == {1: 2, None: 2, 2: 1}
+        assert sorted((r.shard, r.slot) for r in found) in ([(a, b) for a in range(3) for b in range(2) if (a, b) != (short, 1)] for short in range(3))
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
     due = {
