@@ -64,3 +64,18 @@ def test_keep_keys_matches_a_plain_filter_either_way(spark, limit):
     assert sorted(r.n for r in kept.collect()) == [1, 3, 5]
     if limit > 0:
         assert "BroadcastExchange" in _plan(kept)
+
+
+def _without_broadcasts(df, action):
+    conf = df.sparkSession.conf
+    conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return action(df)
+    finally:
+        conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_views_and_participants_are_shuffled_once_each(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    plan = _without_broadcasts(metrics.joined_groups(batch._all_days(spark, root), batch._participants(spark, root)), _plan)
+    assert plan.count("Exchange") == 2
