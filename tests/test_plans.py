@@ -79,3 +79,8 @@ def test_views_and_participants_are_shuffled_once_each(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     plan = _without_broadcasts(metrics.joined_groups(batch._all_days(spark, root), batch._participants(spark, root)), _plan)
     assert plan.count("Exchange") == 2
+
+
+def test_money_of_repeated_views_regroups_payers_only(spark, data_dir):
+    plan = _without_broadcasts(batch.repeat_view_inflation(spark, os.path.join(data_dir, "sf0.001")), _plan)
+    assert plan.count("Exchange") == 4
