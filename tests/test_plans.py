@@ -84,3 +84,8 @@ def test_views_and_participants_are_shuffled_once_each(spark, data_dir):
 def test_money_of_repeated_views_regroups_payers_only(spark, data_dir):
     plan = _without_broadcasts(batch.repeat_view_inflation(spark, os.path.join(data_dir, "sf0.001")), _plan)
     assert plan.count("Exchange") == 4
+
+
+def test_conversion_intervals_join_participants_once(spark, data_dir):
+    plan = _without_broadcasts(batch.conversion_rate_intervals(spark, os.path.join(data_dir, "sf0.001")), _plan)
+    assert plan.count("SortMergeJoin") == 1
