@@ -5,12 +5,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from viewfunnel import schemas
+from viewfunnel import schemas, session
 from viewfunnel.operators import participants as people
 from viewfunnel.operators import report, windows
 from viewfunnel.sinks.tables import read_report
 from viewfunnel.streaming import jobs
-from viewfunnel.streaming.store import VIEW_COLUMNS, stored_views
+from viewfunnel.streaming.store import VIEW_COLUMNS, append_new_views, stored_views
 
 from golden import PARTICIPANTS, TENANT, VIEWS, ts
 
@@ -53,6 +53,15 @@ def test_view_dedup_and_counts_survive_restart(spark, tmp_path):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
+def test_new_views_go_to_the_store_without_a_work_copy(spark, tmp_path, monkeypatch):
+    store, copies = str(tmp_path / "store"), []
+    monkeypatch.setattr(session, "work_path", lambda spark, name: copies.append(name) or str(tmp_path / f"copy{len(copies)}"))
+    for rows in VIEW_FILES:
+        append_new_views(spark.createDataFrame(rows, schemas.VIEW), store)
+    assert stored_views(spark, store).count() == 15
+    assert copies == []
+
+
 def _change(cid, pid, op, at, status, amount="10.00"):
     from decimal import Decimal
 

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from viewfunnel import schemas
 from viewfunnel.operators import windows
-from viewfunnel.session import materialize
 from viewfunnel.sinks.versions import clustered
 
 VIEW_COLUMNS = [f.name for f in schemas.VIEW]
@@ -27,28 +26,24 @@ def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
 STORED_VIEW = T.StructType([*schemas.VIEW.fields, T.StructField("ingest_day", T.DateType())])
 
 
-def append_new_views(batch: DataFrame, store_path: str) -> DataFrame:
+def append_new_views(batch: DataFrame, store_path: str) -> None:
     """Append the views of a batch that the store does not hold yet.
 
     The store is partitioned by the view's own day (``ingest_day``; NULL
     for views without a time).  Repeats are identical rows, so a repeat of
     a stored view has the same day: only the batch's days are read for the
-    anti-join, however large the store grows.  Returns the new views,
-    materialised in the checkpoint folder.
+    anti-join, however large the store grows.
     """
-    spark = batch.sparkSession
     fresh = batch.select(*VIEW_COLUMNS).distinct().withColumn("ingest_day", F.to_date("created"))
-    fresh = fresh.transform(materialize)
-    stored = read_or_none(spark, store_path, STORED_VIEW)
+    stored = read_or_none(batch.sparkSession, store_path, STORED_VIEW)
     if stored is not None:
-        days = [r.ingest_day for r in fresh.select("ingest_day").distinct().collect()]
+        days = [r.day for r in batch.select(F.to_date("created").alias("day")).distinct().collect()]
         known_days = [d for d in days if d is not None]
         in_days = F.col("ingest_day").isin(known_days) if known_days else F.lit(False)
         if None in days:
             in_days = in_days | F.col("ingest_day").isNull()
-        fresh = fresh.join(stored.where(in_days).select("view_id"), "view_id", "left_anti").transform(materialize)
+        fresh = fresh.join(stored.where(in_days).select("view_id"), "view_id", "left_anti")
     clustered(fresh, ["ingest_day"]).write.mode("append").partitionBy("ingest_day").parquet(store_path)
-    return fresh
 
 
 def stored_views(spark: SparkSession, store_path: str) -> DataFrame:
