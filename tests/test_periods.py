@@ -109,6 +109,23 @@ def test_published_rows_meet_the_participants_of_their_time(spark):
     assert (row.money_published, row.money_then, row.money_now) == ("100.00", "100.00", "110.00")
 
 
+def test_the_history_behind_published_rows_carries_no_names(spark, monkeypatch):
+    """Made-up person, known by name only, who still counts as a lead."""
+    kept = []
+
+    def history(participants, changes):
+        kept.extend({(r.name, r.email) for r in participants.union(changes.select(*participants.columns)).collect()})
+        return people.participant_history(participants, changes)
+
+    monkeypatch.setattr(published, "participant_history", history)
+    person = spark.createDataFrame([(TENANT, 1, ts("2025-01-01"), "Ann", *[None] * 10)], schemas.PARTICIPANT)
+    views = spark.createDataFrame([(1, TENANT, 1, "sms", 1, ts("2025-02-01"))], schemas.VIEW)
+    old = report.campaign_report(views, person, "2025-02-01", ts("2025-02-03"))
+    found = published.report_as_published(views, person, spark.createDataFrame([], schemas.PARTICIPANT_UPDATE), old).collect()
+    assert {(r.rules_differ, r.leads_then, r.leads_now) for r in found} == {(False, 1, 1)}
+    assert kept == [("", None)]
+
+
 def test_each_published_day_equals_a_report_of_its_time(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     views, participants, changes, old = (read_table(spark, root, n) for n in ("campaign_view", "participant", "participant_update", "dashboard_report"))
