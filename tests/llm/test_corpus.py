@@ -10,11 +10,12 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from viewfunnel.llm import archives, fingerprints, lines, mixing, neardup, packing, quality, sharding, tokenfiles, urls
+from viewfunnel.llm import anchors, archives, fingerprints, lines, mixing, neardup, packing, quality, sharding, tokenfiles, urls
 from viewfunnel.llm.tokens import TextEncoder
 from viewfunnel.session import work_path
 
@@ -180,6 +181,39 @@ def test_long_lines_may_differ_by_more(spark):
         assert found[number] == ("" if near else text), number
 
 
+def test_lines_in_a_crowd_are_compared_with_all_others(spark):
+    chance = random.Random(4)
+
+    def letters(n: int) -> str:
+        return "".join(chance.choice("abcdefgh ") for _ in range(n))
+
+    common, first = letters(24), letters(44)
+    texts = [common + letters(20) for _ in range(60)] + [first[:i] + "Z" + first[i + 1 :] for i in range(44)] * 2
+    texts += [texts[5][:43] + "X", letters(44)]
+    due = ["" if any(edit_distance(t, other) <= 2 for other in texts[:i]) else t for i, t in enumerate(texts)]
+    assert due.count("") == 88
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(rows).collect()} == dict(enumerate(due))
+
+
+def test_near_lines_share_one_of_few_anchors():
+    chance = random.Random(6)
+    for length in [*range(10, 130), 500, 3000]:
+        line = [chance.choice("abcdefghij é") for _ in range(length)]
+        allowed = max(1, length // 20)
+        spread = [(i + 1) * length // (allowed + 1) for i in range(allowed)]
+        other = "".join(chance.choice(["", "Z"]) if i in spread else c for i, c in enumerate(line))
+        if len(other) < length and edit_distance("".join(line), other) > max(1, len(other) // 20):
+            continue
+        found = []
+        for text in ("".join(line), other):
+            batch = pa.RecordBatch.from_pydict({"a": pa.array([1]), "line": [text], "rank": pa.array([0], "i4")})
+            packed = b"".join(v for out in anchors.packed_anchors(4, 10, 1, 5)(iter([batch])) for v in out[1].to_pylist())
+            found.append(np.frombuffer(packed, anchors.ANCHOR)["key"])
+        assert set(found[0].tolist()) & set(found[1].tolist()), length
+        assert length < 500 or len(found[0]) < length / 4
+
+
 def test_a_mix_meets_its_targets(docs, corpus):
     # Without the very long text, whose source could not be met in whole copies.
     docs = docs.where(F.col("doc_id") < len(corpus) - 1)
