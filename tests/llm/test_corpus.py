@@ -208,8 +208,8 @@ def test_near_lines_share_one_of_few_anchors():
         found = []
         for text in ("".join(line), other):
             batch = pa.RecordBatch.from_pydict({"a": pa.array([1]), "line": [text], "rank": pa.array([0], "i4")})
-            packed = b"".join(v for out in anchors.packed_anchors(4, 10, 1, 5)(iter([batch])) for v in out[1].to_pylist())
-            found.append(np.frombuffer(packed, anchors.ANCHOR)["key"])
+            rows = [row for out in anchors.packed_anchors(4, 10, 1, 5)(iter([batch])) for row in out.to_pylist()]
+            found.append(np.concatenate([anchors.unsqueeze(row["anchors"], row["count"])["key"] for row in rows]))
         assert set(found[0].tolist()) & set(found[1].tolist()), length
         assert length < 500 or len(found[0]) < length / 4
 
